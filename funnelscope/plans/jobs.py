@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from funnelscope.operators import aggregates as agg
 from funnelscope.operators import anomalies as anom
 from funnelscope.operators import budget, insights, rows, trends
-from funnelscope.plans import report
+from funnelscope.operators import feed as feed_ops
+from funnelscope.operators import validation as val
+from funnelscope.plans import loading, report, storage
 from funnelscope.settings import DEFAULTS
 from funnelscope.sources import tables
+from funnelscope.sources import uploads as up
 
 FEED_KEYS = ("funnel_id",)
 
@@ -220,3 +223,114 @@ def funnel_report_json(spark: SparkSession, data_dir: str, out_dir: str | None =
         return reports
     report.write_reports(reports, out_dir)
     return spark.read.text(out_dir).select(F.col("funnel_id").cast("bigint"), F.col("value").alias("report"))
+
+
+# Connector feed hygiene.
+
+def feed_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_ops.current_rows(_feed(spark, data_dir))
+
+
+def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_ops.quality_profile(_feed(spark, data_dir))
+
+
+def channel_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_ops.label_variants(_feed(spark, data_dir))
+
+
+def current_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fact sheets over the resolved feed, so restatements and retries no longer double count.
+
+    The resolved feed is written to the shared checkpoint folder first; the
+    fact sheet then starts from that table instead of re-resolving.
+    """
+    resolved = storage.cut_lineage(feed_ops.current_rows(_feed(spark, data_dir)))
+    reports = report.report_json(resolved, FEED_KEYS)
+    if out_dir is None:
+        return reports
+    report.write_reports(reports, out_dir)
+    return spark.read.text(out_dir).select(F.col("funnel_id").cast("bigint"), F.col("value").alias("report"))
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Fact sheets for funnels that received rows after `since` (all funnels when None).
+
+    Each sheet covers all rows of its funnel, old and new. The returned
+    max_loaded_at of each funnel gives the next run's high-water mark.
+    """
+    feed = _feed(spark, data_dir)
+    marks = feed.groupBy("funnel_id").agg(F.max("loaded_at").alias("max_loaded_at"))
+    changed = marks if since is None else marks.filter(F.col("max_loaded_at") > F.lit(since).cast("timestamp"))
+    rows = feed.join(changed.select("funnel_id"), "funnel_id", "left_semi")
+    reports = report.report_json(rows, FEED_KEYS)
+    return changed.join(reports, "funnel_id", "inner").select("funnel_id", "max_loaded_at", "report")
+
+
+# Uploaded files.
+
+def _uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.uploads(spark, data_dir), tables.upload_lines(spark, data_dir)
+
+
+def upload_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return up.csv_scan(*_uploads(spark, data_dir))
+
+
+def upload_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return up.upload_shape(*_uploads(spark, data_dir))
+
+
+def upload_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.missing_columns(tables.uploads(spark, data_dir))
+
+
+def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    u, lines = _uploads(spark, data_dir)
+    return val.check_counts(u, up.csv_scan(u, lines))
+
+
+def upload_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.non_numeric(_checks(spark, data_dir))
+
+
+def upload_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.negative_values(_checks(spark, data_dir))
+
+
+def upload_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.bad_dates(_checks(spark, data_dir))
+
+
+def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    u, lines = _uploads(spark, data_dir)
+    return val.validation_report(u, up.csv_scan(u, lines))
+
+
+def upload_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    u, lines = _uploads(spark, data_dir)
+    scanned = up.csv_scan(u, lines)
+    return val.normalize(scanned, u, val.validation_report(u, scanned))
+
+
+def funnel_table_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Curated table of each funnel's newest valid upload, written when `table_dir` is given."""
+    u, lines = _uploads(spark, data_dir)
+    if table_dir is None:
+        return loading.funnel_table(u, lines)
+    return loading.load_funnel_table(spark, u, lines, f"{table_dir}/table", f"{table_dir}/quarantine")
+
+
+def upload_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Verdict and fact sheet per upload; with `out_dir`, only uploads without output are processed."""
+    u, lines = _uploads(spark, data_dir)
+    if out_dir is None:
+        return loading.upload_reports(u, lines)
+    return loading.run_upload_reports(spark, u, lines, out_dir)
+
+
+def funnel_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV file per funnel and return the data lines written per funnel."""
+    out_dir = out_dir or storage.new_output_dir(spark, "funnel_csv_export")
+    loading.export_funnel_csv(_feed(spark, data_dir), out_dir)
+    return loading.exported_row_counts(spark, out_dir)
