@@ -217,12 +217,13 @@ def channel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fact sheet per funnel, written as one JSON document per funnel when `out_dir` is given."""
-    reports = report.report_json(_feed(spark, data_dir), FEED_KEYS)
-    if out_dir is None:
-        return reports
-    report.write_reports(reports, out_dir)
-    return spark.read.text(out_dir).select(F.col("funnel_id").cast("bigint"), F.col("value").alias("report"))
+    """Fact sheet per funnel, written as one JSON document per funnel, then read back.
+
+    Documents go to `out_dir`, or to a fresh folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or storage.new_output_dir(spark, "funnel_report_json")
+    report.write_reports(report.report_json(_feed(spark, data_dir), FEED_KEYS), out_dir)
+    return report.read_reports(spark, out_dir)
 
 
 # Connector feed hygiene.
@@ -243,28 +244,22 @@ def current_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fact sheets over the resolved feed, so restatements and retries no longer double count.
 
     The resolved feed is written to the shared checkpoint folder first; the
-    fact sheet then starts from that table instead of re-resolving.
+    fact sheets then start from that table, and are written one JSON
+    document per funnel.
     """
+    out_dir = out_dir or storage.new_output_dir(spark, "current_funnel_report")
     resolved = storage.cut_lineage(feed_ops.current_rows(_feed(spark, data_dir)))
-    reports = report.report_json(resolved, FEED_KEYS)
-    if out_dir is None:
-        return reports
-    report.write_reports(reports, out_dir)
-    return spark.read.text(out_dir).select(F.col("funnel_id").cast("bigint"), F.col("value").alias("report"))
+    report.write_reports(report.report_json(resolved, FEED_KEYS), out_dir)
+    return report.read_reports(spark, out_dir)
 
 
-def incremental_report_refresh(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
-    """Fact sheets for funnels that received rows after `since` (all funnels when None).
+def incremental_report_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rebuild fact sheets only for funnels with rows loaded after the stored high-water mark.
 
-    Each sheet covers all rows of its funnel, old and new. The returned
-    max_loaded_at of each funnel gives the next run's high-water mark.
+    With a fresh `state_dir` every funnel is rebuilt. See `report.refresh_reports`.
     """
-    feed = _feed(spark, data_dir)
-    marks = feed.groupBy("funnel_id").agg(F.max("loaded_at").alias("max_loaded_at"))
-    changed = marks if since is None else marks.filter(F.col("max_loaded_at") > F.lit(since).cast("timestamp"))
-    rows = feed.join(changed.select("funnel_id"), "funnel_id", "left_semi")
-    reports = report.report_json(rows, FEED_KEYS)
-    return changed.join(reports, "funnel_id", "inner").select("funnel_id", "max_loaded_at", "report")
+    state_dir = state_dir or storage.new_output_dir(spark, "incremental_report_refresh")
+    return report.refresh_reports(spark, _feed(spark, data_dir), state_dir)
 
 
 # Uploaded files.
@@ -314,18 +309,16 @@ def upload_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_table_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Curated table of each funnel's newest valid upload, written when `table_dir` is given."""
+    """Validate, quarantine and load uploads into the curated funnel table, then read it back."""
+    table_dir = table_dir or storage.new_output_dir(spark, "funnel_table_load")
     u, lines = _uploads(spark, data_dir)
-    if table_dir is None:
-        return loading.funnel_table(u, lines)
     return loading.load_funnel_table(spark, u, lines, f"{table_dir}/table", f"{table_dir}/quarantine")
 
 
 def upload_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict and fact sheet per upload; with `out_dir`, only uploads without output are processed."""
+    """Verdict and fact sheet per upload; uploads that already have output in `out_dir` are skipped."""
+    out_dir = out_dir or storage.new_output_dir(spark, "upload_report_run")
     u, lines = _uploads(spark, data_dir)
-    if out_dir is None:
-        return loading.upload_reports(u, lines)
     return loading.run_upload_reports(spark, u, lines, out_dir)
 
 

@@ -10,8 +10,9 @@ Spark computes once per plan and reuses through exchange reuse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from funnelscope.functions.exprs import fixed, grouped_whole, half_even, money_label, pct
 from funnelscope.operators.aggregates import (
@@ -147,3 +148,37 @@ def write_reports(reports: DataFrame, out_dir: str, key: str = "funnel_id") -> N
     """
     (reports.repartition(key).write.mode("overwrite").partitionBy(key)
      .option("compression", "none").text(out_dir))
+
+
+def read_reports(spark: SparkSession, out_dir: str, key: str = "funnel_id") -> DataFrame:
+    """Read documents written by `write_reports` back as (key, report)."""
+    return spark.read.text(out_dir).select(F.col(key).cast("bigint").alias(key), F.col("value").alias("report"))
+
+
+def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Rebuild the fact sheets of funnels that received rows since the stored high-water mark.
+
+    State lives in `state_dir`: `mark` holds the largest loaded_at seen by
+    the last finished run, and `reports` one JSON document per funnel. A
+    funnel is rebuilt over all its rows, old and new, and its document is
+    replaced (dynamic partition overwrite), leaving other funnels' documents
+    untouched. The mark is written last, so a run stopped midway is simply
+    repeated, rebuilding the same funnels again. Returns the rebuilt funnels
+    with their max_loaded_at.
+    """
+    state = state_dir.rstrip("/")
+    try:
+        since = spark.read.parquet(f"{state}/mark").agg(F.max("since")).first()[0]
+    except AnalysisException:
+        since = None
+    marks = feed.groupBy("funnel_id").agg(F.max("loaded_at").alias("max_loaded_at"))
+    changed = marks if since is None else marks.filter(F.col("max_loaded_at") > F.lit(since))
+    changed = changed.checkpoint(eager=True)
+    rows = feed.join(changed.select("funnel_id"), "funnel_id", "left_semi")
+    sheets = report_json(rows, ("funnel_id",), t)
+    (sheets.repartition("funnel_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("funnel_id").option("compression", "none").text(f"{state}/reports"))
+    changed.agg(F.max("max_loaded_at").alias("since")).filter(F.col("since").isNotNull()).write.mode(
+        "append").parquet(f"{state}/mark")
+    fresh = read_reports(spark, f"{state}/reports").join(changed, "funnel_id", "inner")
+    return fresh.select("funnel_id", "max_loaded_at", "report")

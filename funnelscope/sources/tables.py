@@ -14,6 +14,14 @@ FEED_COLUMNS = (
     "checkout_starts", "purchases", "revenue", "ad_spend", "batch_id", "loaded_at",
 )
 
+# Schema of the connector feed, used to read landing deliveries as a stream.
+FEED_SCHEMA = (
+    "account_id BIGINT, funnel_id BIGINT, week DATE, channel STRING, visitors BIGINT, "
+    "product_views BIGINT, add_to_cart BIGINT, checkout_starts BIGINT, purchases BIGINT, "
+    "revenue DECIMAL(18,4), ad_spend DECIMAL(18,4), batch_id BIGINT, loaded_at TIMESTAMP"
+)
+UPLOAD_SCHEMA = "upload_id BIGINT, funnel_id BIGINT, file_name STRING, header STRING, uploaded_at TIMESTAMP"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one Parquet table of the data folder."""
