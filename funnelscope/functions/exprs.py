@@ -73,8 +73,9 @@ def average_rank(value: str, partition: Sequence[str]) -> Column:
 
 
 def fixed(x: str | Column, places: int) -> Column:
-    """Text with exactly `places` decimals, no separators, rounded half to even."""
-    return F.format_string(f"%.{places}f", half_even(x, places))
+    """Text with exactly `places` decimals, no separators, rounded half to even; NULL stays NULL."""
+    v = half_even(x, places)
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", v))
 
 
 def grouped_whole(x: str | Column) -> Column:
