@@ -62,9 +62,12 @@ def traffic_collapse_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Threshol
         F.min_by("visitors", "week").alias("first_visitors"),
         F.max_by("visitors", "week").alias("last_visitors"),
     )
-    # last < ratio * first, compared exactly in decimals (0.8 gives last * 5 < first * 4).
-    limit = F.col("first_visitors").cast("decimal(38,0)") * F.lit(t.collapse_ratio).cast("decimal(10,4)")
-    fired = ends.filter((F.col("_n") >= 2) & (F.col("last_visitors").cast("decimal(38,0)") < limit))
+    # last < ratio * first, compared exactly in whole numbers: last * 10^4 < first * (ratio * 10^4).
+    scale = 10_000
+    num = int(round(t.collapse_ratio * scale))
+    last_scaled = F.col("last_visitors").cast("decimal(38,0)") * F.lit(scale)
+    first_scaled = F.col("first_visitors").cast("decimal(38,0)") * F.lit(num)
+    fired = ends.filter((F.col("_n") >= 2) & (last_scaled < first_scaled))
     extent = period_extent(df, keys).select(*keys, "n_weeks")
     return fired.join(extent, list(keys), "inner").select(
         *keys,
