@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from funnelscope.functions.exprs import clean_text_field
 from funnelscope.settings import CONTRACT_COLUMNS
 
-# One CSV field: a double-quoted field (doubled quotes inside) or a run of non-commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separating comma: a double-quoted field (doubled quotes
+# inside) or a run of non-commas. Lines get a leading comma so no match is empty.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 BYTE_ORDER_MARK = "﻿"
 
 
@@ -32,7 +33,7 @@ def strip_line_end(c: Column) -> Column:
 
 def split_fields(c: Column) -> Column:
     """Split a CSV line into fields; wrapping quotes are removed and doubled quotes halved."""
-    fields = F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
