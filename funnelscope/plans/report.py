@@ -21,6 +21,7 @@ from funnelscope.operators.aggregates import (
 from funnelscope.operators.anomalies import anomalies
 from funnelscope.operators.budget import budget_reallocation
 from funnelscope.operators.trends import revenue_series, roas_series
+from funnelscope.plans.storage import write_and_read
 from funnelscope.settings import DEFAULT_KEYS, DEFAULTS, Thresholds
 
 NOTES = [
@@ -75,8 +76,12 @@ def _series_map(series: DataFrame, keys: Keys, name: str) -> DataFrame:
 
 def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
                   spine: DataFrame | None = None) -> DataFrame:
-    """One row per key with the fact sheet as a nested struct column `report`."""
-    cells = cell_totals(df, keys)
+    """One row per key with the fact sheet as a nested struct column `report`.
+
+    The cell aggregate is written once to the shared folder and every section
+    reads it, so the source is scanned and shuffled once per report run.
+    """
+    cells = write_and_read(cell_totals(df, keys), "report_cells")
     spine = cells.select(*keys).distinct() if spine is None else spine.select(*keys).distinct()
 
     extent = period_extent(cells, keys)

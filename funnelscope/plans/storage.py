@@ -28,6 +28,20 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/funnelscope/{name}/{uuid.uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet under the shared root and continue from the written table.
+
+    Use it where several outputs consume one intermediate: each consumer
+    then scans the written table (with column pruning and filter pushdown)
+    instead of recomputing it, and a lost executor costs a re-read rather
+    than a recomputation from the source.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` reliably in the checkpoint folder and continue from there."""
     return df.checkpoint(eager=True)

@@ -32,7 +32,11 @@ TOTAL_COLUMNS = ("revenue", "visitors", "purchases", "ad_spend")
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """Connector rows as a stream over the Parquet files landing in `source_dir`."""
+    """Connector rows as a stream over Parquet files landing in `source_dir`.
+
+    Files land directly in the folder or in `key=value` subfolders (for example
+    `arrival=<n>/`), which Spark discovers as partitions.
+    """
     return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
