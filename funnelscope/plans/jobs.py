@@ -16,7 +16,7 @@ from funnelscope.operators import anomalies as anom
 from funnelscope.operators import budget, insights, rows, trends
 from funnelscope.operators import feed as feed_ops
 from funnelscope.operators import validation as val
-from funnelscope.plans import loading, report, storage
+from funnelscope.plans import brief, loading, report, storage
 from funnelscope.settings import DEFAULTS
 from funnelscope.sources import tables
 from funnelscope.sources import uploads as up
@@ -327,3 +327,8 @@ def funnel_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or storage.new_output_dir(spark, "funnel_csv_export")
     loading.export_funnel_csv(_feed(spark, data_dir), out_dir)
     return loading.exported_row_counts(spark, out_dir)
+
+
+def growth_brief_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short executive brief per funnel, written from its fact sheet."""
+    return brief.executive_brief(_feed(spark, data_dir), FEED_KEYS)
