@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.functions.exprs import fixed
 from funnelscope.operators.aggregates import Keys
 from funnelscope.plans.report import report_struct
 from funnelscope.settings import ALL_CLEAR, DEFAULT_KEYS, DEFAULTS, Thresholds
@@ -26,21 +27,21 @@ def executive_brief(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DE
     """One short narrative per key: what happened, where the funnel leaks, what to watch, what to try."""
     r = report_struct(df, keys, t).select(*keys, "report.*")
     flags = F.filter("anomalies", lambda a: a["rule"] != F.lit(ALL_CLEAR))
-    first_flag = F.element_at(flags, 1)
-    top_move = F.element_at("budget_opportunities", 1)
+    first_flag = F.try_element_at(flags, F.lit(1))
+    top_move = F.try_element_at(F.col("budget_opportunities"), F.lit(1))
     headline = F.concat(
         F.lit("Over "), F.col("date_range"), F.lit(" ("), F.col("period_weeks").cast("string"), F.lit(" weeks) the funnel "),
         F.lit("earned $"), _num(F.col("totals.revenue"), 0), F.lit(" from "), _num(F.col("totals.visitors"), 0),
         F.lit(" visitors and "), _num(F.col("totals.purchases"), 0), F.lit(" purchases"),
-        F.coalesce(F.concat(F.lit(", a "), F.format_string("%.2f", F.col("totals.overall_cvr_pct")),
+        F.coalesce(F.concat(F.lit(", a "), fixed(F.col("totals.overall_cvr_pct"), 2),
                             F.lit("% conversion rate")), F.lit("")),
-        F.lit(", at a blended return on ad spend of "), F.format_string("%.1f", F.col("totals.blended_roas")),
+        F.lit(", at a blended return on ad spend of "), fixed(F.col("totals.blended_roas"), 1),
         F.lit("x."),
     )
     leak = F.when(
         F.col("funnel_leak").isNotNull(),
         F.concat(F.lit(" The biggest loss is at "), F.col("funnel_leak.step"),
-                 F.coalesce(F.concat(F.lit(", where "), F.format_string("%.1f", F.col("funnel_leak.drop_pct")),
+                 F.coalesce(F.concat(F.lit(", where "), fixed(F.col("funnel_leak.drop_pct"), 1),
                                      F.lit("% of visitors drop out")), F.lit("")), F.lit(".")),
     ).otherwise(F.lit(""))
     watch = F.when(

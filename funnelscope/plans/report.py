@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from funnelscope.functions.exprs import fixed, grouped_whole, half_even, money_label, pct
@@ -145,31 +146,33 @@ def report_json(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAUL
     return s.select(*keys, F.to_json("report", {"ignoreNullFields": "false"}).alias("report"))
 
 
-def write_reports(reports: DataFrame, out_dir: str, key: str = "funnel_id") -> None:
-    """Write one JSON document per key into `out_dir/<key>=<value>/`.
+def write_reports(sheets: DataFrame, out_dir: str) -> None:
+    """Write fact sheets as JSON lines: one document per key and line, `{<keys>, "report": {...}}`.
 
-    Rows are clustered by key first so each document is written by one task
-    into one file.
+    `sheets` is the output of `report_struct`. Many documents share a file, so
+    the folder holds a number of files bounded by the write tasks, not by the
+    number of funnels. Undefined numbers are written as JSON null.
     """
-    (reports.repartition(key).write.mode("overwrite").partitionBy(key)
-     .option("compression", "none").text(out_dir))
+    sheets.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
 
 
-def read_reports(spark: SparkSession, out_dir: str, key: str = "funnel_id") -> DataFrame:
-    """Read documents written by `write_reports` back as (key, report)."""
-    return spark.read.text(out_dir).select(F.col(key).cast("bigint").alias(key), F.col("value").alias("report"))
+def read_reports(spark: SparkSession, out_dir: str, schema, keys: Keys = DEFAULT_KEYS) -> DataFrame:
+    """Read documents written by `write_reports` back as (keys, report JSON string)."""
+    docs = spark.read.schema(schema).json(out_dir)
+    return docs.select(*keys, F.to_json("report", {"ignoreNullFields": "false"}).alias("report"))
 
 
 def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Rebuild the fact sheets of funnels that received rows since the stored high-water mark.
 
-    State lives in `state_dir`: `mark` holds the largest loaded_at seen by
-    the last finished run, and `reports` one JSON document per funnel. A
-    funnel is rebuilt over all its rows, old and new, and its document is
-    replaced (dynamic partition overwrite), leaving other funnels' documents
-    untouched. The mark is written last, so a run stopped midway is simply
-    repeated, rebuilding the same funnels again. Returns the rebuilt funnels
-    with their max_loaded_at.
+    State lives in `state_dir`: `mark` holds the high-water marks of finished
+    runs, and `reports/run=<mark>` the documents a run rebuilt. A funnel is
+    rebuilt over all its rows, old and new; its current document is the one of
+    the newest run that rebuilt it (`current_reports`), so other funnels'
+    documents are never rewritten. The run folder is named by the new mark, so
+    a run stopped before it recorded its mark is repeated into the same folder
+    and nothing is skipped or duplicated. Returns the rebuilt funnels with
+    their max_loaded_at and document.
     """
     state = state_dir.rstrip("/")
     try:
@@ -179,11 +182,22 @@ def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thr
     marks = feed.groupBy("funnel_id").agg(F.max("loaded_at").alias("max_loaded_at"))
     changed = marks if since is None else marks.filter(F.col("max_loaded_at") > F.lit(since))
     changed = changed.checkpoint(eager=True)
+    new_mark = changed.agg(F.max("max_loaded_at").alias("since"))
+    mark_micros = new_mark.select(F.unix_micros("since")).first()[0]
+    if mark_micros is None:
+        return changed.withColumn("report", F.lit(None).cast("string")).limit(0)
     rows = feed.join(changed.select("funnel_id"), "funnel_id", "left_semi")
-    sheets = report_json(rows, ("funnel_id",), t)
-    (sheets.repartition("funnel_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("funnel_id").option("compression", "none").text(f"{state}/reports"))
-    changed.agg(F.max("max_loaded_at").alias("since")).filter(F.col("since").isNotNull()).write.mode(
-        "append").parquet(f"{state}/mark")
-    fresh = read_reports(spark, f"{state}/reports").join(changed, "funnel_id", "inner")
-    return fresh.select("funnel_id", "max_loaded_at", "report")
+    sheets = report_struct(rows, ("funnel_id",), t)
+    run_dir = f"{state}/reports/run={mark_micros}"
+    write_reports(sheets, run_dir)
+    new_mark.write.mode("append").parquet(f"{state}/mark")
+    fresh = read_reports(spark, run_dir, sheets.schema)
+    return fresh.join(changed, "funnel_id", "inner").select("funnel_id", "max_loaded_at", "report")
+
+
+def current_reports(spark: SparkSession, state_dir: str, schema) -> DataFrame:
+    """The newest document of every funnel across all refresh runs."""
+    with_run = StructType([*schema.fields, StructField("run", LongType())])
+    docs = spark.read.schema(with_run).json(f"{state_dir.rstrip('/')}/reports")
+    newest = docs.groupBy("funnel_id").agg(F.max_by("report", "run").alias("report"))
+    return newest.select("funnel_id", F.to_json("report", {"ignoreNullFields": "false"}).alias("report"))

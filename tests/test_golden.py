@@ -226,3 +226,29 @@ def test_keyed_run_equals_separate_runs(spark):
         a = op(two).filter("funnel_id = 2")
         b = op(alone)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incremental_refresh_rebuilds_changed_funnels_only(spark):
+    import tempfile
+
+    from funnelscope.plans.report import current_reports, refresh_reports, report_struct
+
+    state = tempfile.mkdtemp(prefix="refresh-")
+    old = golden_rows(funnel_id=1) + golden_rows(funnel_id=2)
+    first = refresh_reports(spark, feed_df(spark, old), state)
+    assert sorted(r.funnel_id for r in first.collect()) == [1, 2]
+    # Funnel 2 receives a late delivery; funnel 1 does not.
+    late = [r[:11] + (7, dt.datetime(2025, 6, 1)) for r in golden_rows(funnel_id=2, weeks={"2025-03-24"})]
+    second = refresh_reports(spark, feed_df(spark, old + late), state)
+    assert [r.funnel_id for r in second.collect()] == [2]
+    assert refresh_reports(spark, feed_df(spark, old + late), state).count() == 0
+    schema = report_struct(feed_df(spark, old)).schema
+    cur = {r.funnel_id: json.loads(r.report) for r in current_reports(spark, state, schema).collect()}
+    assert cur[1]["totals"]["revenue"] == 52500 and cur[2]["totals"]["revenue"] == 52500 + 11400
+
+
+def test_brief_mentions_leak_and_first_move(golden):
+    from funnelscope.plans.brief import executive_brief
+
+    text = executive_brief(golden).first().brief
+    assert "$52,500" in text and "Product Views → Add to Cart" in text and "from Social to Newsletter" in text
