@@ -47,11 +47,13 @@ def roas_floor_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = D
 
 
 def traffic_collapse_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
-                           channels: Sequence[str] | None = ("Social",)) -> DataFrame:
+                           channels: Sequence[str] | None = ("Social",),
+                           weeks: DataFrame | None = None) -> DataFrame:
     """Flag a channel whose last-week visitors fell below ratio x its first-week visitors.
 
     Visitors are summed per week first, and the channel needs two such weeks.
     `channels=None` watches every labelled channel; labels match exactly.
+    `weeks` (any table with the key's weeks, default `df`) gives n_weeks.
     """
     rows = df.filter(F.col("channel").isNotNull())
     if channels is not None:
@@ -68,7 +70,7 @@ def traffic_collapse_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Threshol
     last_scaled = F.col("last_visitors").cast("decimal(38,0)") * F.lit(scale)
     first_scaled = F.col("first_visitors").cast("decimal(38,0)") * F.lit(num)
     fired = ends.filter((F.col("_n") >= 2) & (last_scaled < first_scaled))
-    extent = period_extent(df, keys).select(*keys, "n_weeks")
+    extent = period_extent(df if weeks is None else weeks, keys).select(*keys, "n_weeks")
     return fired.join(extent, list(keys), "inner").select(
         *keys,
         F.lit("traffic_collapse").alias("rule"),
@@ -101,17 +103,20 @@ def _message(rule, week, channel, value, threshold):
 
 
 def anomalies(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
-              watched: Sequence[str] | None = None, spine: DataFrame | None = None) -> DataFrame:
+              watched: Sequence[str] | None = None, spine: DataFrame | None = None,
+              channel_rows: DataFrame | None = None) -> DataFrame:
     """All flags per key in report order, numbered by seq; one all_clear row when none fires.
 
     Order: weekly flags by week, and revenue, CVR, ROAS within a week; then
     collapse flags by channel. `spine` lists the keys to report on (default:
-    the keys present in `df`).
+    the keys present in `df`). `df` may be weekly totals when `channel_rows`
+    (rows with a channel) is given for the collapse rule.
     """
     watched = t.watched_channels if watched is None else watched
     order = F.create_map(*[x for i, r in enumerate(RULE_ORDER) for x in (F.lit(r), F.lit(i))])
     weekly = wow_drop_flags(df, keys, t).unionByName(roas_floor_flags(df, keys, t))
-    collapse = traffic_collapse_flags(df, keys, t, watched).select(*keys, *FLAG_COLUMNS)
+    collapse = traffic_collapse_flags(channel_rows if channel_rows is not None else df, keys, t, watched,
+                                      weeks=df).select(*keys, *FLAG_COLUMNS)
     flags = weekly.unionByName(collapse).withColumn("_o", order[F.col("rule")])
     w = Window.partitionBy(*keys).orderBy(
         F.col("week").asc_nulls_last(), "_o", F.col("channel").asc_nulls_first()

@@ -87,10 +87,13 @@ def _series(cells: DataFrame, weeks: DataFrame, keys: Keys, value: str, fill) ->
     return joined.select(*keys, "channel", "weeks", series.alias("series"))
 
 
-def revenue_series(df: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
-    """Per channel, revenue for every week of the key in week order, zero-filled."""
+def revenue_series(df: DataFrame, keys: Keys = DEFAULT_KEYS, weeks: DataFrame | None = None) -> DataFrame:
+    """Per channel, revenue for every week of the key in week order, zero-filled.
+
+    `weeks` is any table with the key's week dates (default `df`).
+    """
     cells = revenue_trend(df, keys)
-    weeks = df.select(*keys, "week").distinct()
+    weeks = (df if weeks is None else weeks).select(*keys, "week").distinct()
     return _series(cells, weeks, keys, "revenue", F.lit(0.0))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from funnelscope.functions.exprs import fixed, grouped_whole, half_even, money_label, pct
 from funnelscope.operators.aggregates import (
-    Keys, biggest_leak, cell_totals, channel_performance, paid_channel_roas, period_extent, period_kpis,
+    Keys, biggest_leak, cell_totals, channel_performance, paid_channel_roas, period_extent, period_kpis, totals,
 )
 from funnelscope.operators.anomalies import anomalies
 from funnelscope.operators.budget import budget_reallocation
@@ -79,14 +79,21 @@ def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFA
                   spine: DataFrame | None = None) -> DataFrame:
     """One row per key with the fact sheet as a nested struct column `report`.
 
-    The cell aggregate is written once to the shared folder and every section
-    reads it, so the source is scanned and shuffled once per report run.
+    The source is scanned and shuffled once, into a cell aggregate per
+    (key, week, channel, paid) written to the shared folder. Two much smaller
+    levels are written from it, per (key, week) and per (key, channel, paid),
+    and each section reads the smallest level that has its columns: only the
+    week x channel series and the collapse rule read the cells again.
     """
     cells = write_and_read(cell_totals(df, keys), "report_cells")
-    spine = cells.select(*keys).distinct() if spine is None else spine.select(*keys).distinct()
-
-    extent = period_extent(cells, keys)
-    kpis = period_kpis(cells, keys).select(
+    # Two small levels above the cells: per (key, week) and per (key, channel, paid).
+    weekly = write_and_read(totals(cells, [*keys, "week"]), "report_weekly")
+    chan = write_and_read(totals(cells.filter(F.col("channel").isNotNull()), [*keys, "channel", "paid"]),
+                          "report_channels")
+    spine = weekly.select(*keys).distinct() if spine is None else spine.select(*keys).distinct()
+
+    extent = period_extent(weekly, keys)
+    kpis = period_kpis(weekly, keys).select(
         *keys,
         F.struct(
             F.bround("revenue", 0).cast("decimal(28,0)").alias("revenue"),
@@ -97,19 +104,19 @@ def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFA
         ).alias("totals"),
     )
     by_channel = _by_key_list(
-        channel_performance(cells, keys).withColumnRenamed("roas", "period_aggregate_roas"),
+        channel_performance(chan, keys).withColumnRenamed("roas", "period_aggregate_roas"),
         keys, ["channel"],
         ["channel", "visitors", "purchases", "revenue", "ad_spend", "cvr_pct", "period_aggregate_roas"],
         "by_channel",
     )
-    rev = _series_map(revenue_series(cells, keys), keys, "revenue_trend_by_channel")
+    rev = _series_map(revenue_series(cells, keys, weeks=weekly), keys, "revenue_trend_by_channel")
     roas = _series_map(roas_series(cells, keys), keys, "roas_trend_by_channel")
-    flags = _by_key_list(anomalies(cells, keys, t, spine=spine), keys, ["seq"],
+    flags = _by_key_list(anomalies(weekly, keys, t, spine=spine, channel_rows=cells), keys, ["seq"],
                          ["rule", "week", "channel", "value", "threshold"], "anomalies")
-    leak = biggest_leak(cells, keys).select(
+    leak = biggest_leak(weekly, keys).select(
         *keys, F.struct("step", half_even(F.col("drop_pct") * 100.0, 1).alias("drop_pct")).alias("funnel_leak"))
     budget = _by_key_list(
-        budget_reallocation(cells, keys, t), keys, ["seq"],
+        budget_reallocation(chan, keys, t, weeks=weekly), keys, ["seq"],
         ["seq", "from_channel", "from_roas", "to_channel", "to_roas", "weekly_move", "gain_low", "gain_base",
          "gain_high", "confidence"],
         "budget_opportunities",
