@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.functions.exprs import ratio
+from funnelscope.functions.exprs import fixed, ratio
 from funnelscope.operators.aggregates import Keys, period_extent, totals
 from funnelscope.operators.trends import week_over_week, weekly_totals
 from funnelscope.settings import ALL_CLEAR, DEFAULT_KEYS, DEFAULTS, RULE_ORDER, Thresholds
@@ -83,7 +83,7 @@ def traffic_collapse_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Threshol
 
 
 def _message(rule, week, channel, value, threshold):
-    pct = F.format_string("%.1f%%", value * 100)
+    pct = F.coalesce(F.concat(fixed(value * 100, 1), F.lit("%")), F.lit("an undefined share"))
     return (
         F.when(rule == "revenue_drop",
                F.concat(F.lit("Revenue fell "), pct, F.lit(" week over week in the week of "),
@@ -92,9 +92,9 @@ def _message(rule, week, channel, value, threshold):
               F.concat(F.lit("Conversion fell "), pct, F.lit(" week over week in the week of "),
                        F.date_format(week, "yyyy-MM-dd"), F.lit(".")))
         .when(rule == "roas_floor",
-              F.concat(F.lit("Blended ROAS was "), F.format_string("%.2f", value),
+              F.concat(F.lit("Blended ROAS was "), fixed(value, 2),
                        F.lit("x in the week of "), F.date_format(week, "yyyy-MM-dd"),
-                       F.lit(", below the "), F.format_string("%.1f", threshold), F.lit("x floor.")))
+                       F.lit(", below the "), fixed(threshold, 1), F.lit("x floor.")))
         .when(rule == "traffic_collapse",
               F.concat(channel, F.lit(" traffic changed "), pct,
                        F.lit(" from its first to its last week.")))

@@ -8,18 +8,26 @@ explicit output folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be named by `spark.checkpoint.dir`. A session
+    with a local master and no such setting gets a fresh temporary folder on
+    this machine, which is then also set as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; give the job an explicit output folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder or give the job an output folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="funnelscope-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
