@@ -8,8 +8,8 @@ fields (a quoted field may hold commas and doubled quotes), and the header's
 column positions are looked up once per file and carried to its lines by a
 join on upload_id.
 
-Plain CSV files on storage are read with `read_csv_files`, which binds
-columns by header name the same way.
+CSV files on storage are read with `read_upload_files` into the same two
+tables, so they are scanned and validated the same way.
 """
 
 from __future__ import annotations
@@ -92,17 +92,25 @@ def upload_shape(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header as all-string columns bound by header name.
+def read_upload_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files on storage as (uploads, upload_lines), one upload per file.
 
-    No schema is applied (Spark would bind a schema by position); missing
-    required columns are added as NULL so the result always has the nine
-    funnel columns, and text such as NA is kept as text.
+    Each file becomes one upload (its path as file_name, its first line as
+    header, an id hashed from the path) and one line row per later line with
+    its line number, so files go through the same scan and validation as
+    uploaded files. A file is read whole by one task, as uploaded files are
+    small; many files are read in parallel.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    present = set(raw.columns)
-    return raw.select(*[
-        (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in CONTRACT_COLUMNS
-    ])
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("text"))
+    pieces = files.select(
+        F.xxhash64("file_name").alias("upload_id"), "file_name", F.split(F.col("text"), "\n").alias("p"))
+    split = pieces.select("upload_id", "file_name", F.size("p").alias("_n"), F.posexplode("p").alias("pos", "line"))
+    # A final newline leaves one empty piece after the last line; it is not a line.
+    split = split.filter(~((F.col("line") == "") & (F.col("pos") == F.col("_n") - 1)))
+    uploads = split.filter(F.col("pos") == 0).select(
+        "upload_id", F.lit(None).cast("bigint").alias("funnel_id"), "file_name",
+        F.col("line").alias("header"), F.current_timestamp().alias("uploaded_at"))
+    lines = split.filter(F.col("pos") > 0).select(
+        "upload_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return uploads, lines

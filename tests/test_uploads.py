@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelscope.operators import validation as val
 from funnelscope.plans import loading
@@ -174,3 +175,19 @@ def test_csv_export_round_trip(spark):
     text = open(glob.glob(f"{out2}/funnel_id=1/*.csv")[0], encoding="utf-8").read().splitlines()
     u, ln = make_upload(spark, [(1, 1, text[0], text[1:], T0)])
     assert val.validation_report(u, up.csv_scan(u, ln)).count() == 0
+
+
+def test_csv_files_read_like_uploads(spark):
+    import glob
+
+    out = tempfile.mkdtemp(prefix="files-")
+    loading.export_funnel_csv(feed_df(spark, golden_rows(funnel_id=1) + golden_rows(funnel_id=2)), out)
+    u, ln = up.read_upload_files(spark, f"{out}/*/*.csv")
+    assert u.count() == 2 and len(glob.glob(f"{out}/*/*.csv")) == 2
+    scanned = up.csv_scan(u, ln)
+    assert scanned.count() == 38
+    assert val.validation_report(u, scanned).count() == 0
+    shape = {r.n_rows for r in up.upload_shape(u, ln).collect()}
+    assert shape == {19}
+    lines = sorted(r.line_no for r in ln.filter(F.col("upload_id") == u.first().upload_id).collect())
+    assert lines == list(range(2, 21))
