@@ -11,6 +11,10 @@ Restarts: the checkpoint records which files and micro-batches are done; a
 micro-batch that is replayed after a stop overwrites its own
 `batch=<id>` partition, so nothing is lost or counted twice.
 
+Compaction: every few micro-batches the newest totals are written as a
+snapshot; readers start from the latest snapshot and apply only the versions
+written after it, so a read does not grow with the stream's history.
+
 Alerts: after writing a batch's totals, the funnels it touched are
 re-evaluated over their current weekly totals, and their complete alert set
 is written as a new version. An alert that no longer holds disappears from
@@ -51,12 +55,31 @@ def _versions(path: str) -> str:
     return f"{path.rstrip('/')}/totals"
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshots"
+
+
+def _latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Newest (funnel, week) totals: the latest snapshot plus the versions written after it."""
+    from pyspark.sql.utils import AnalysisException
+
+    versions = spark.read.parquet(_versions(out_dir))
+    try:
+        snaps = spark.read.parquet(_snapshots(out_dir))
+        last = snaps.agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        last = None
+    if last is not None:
+        base = snaps.filter(F.col("batch") == last)
+        versions = base.unionByName(versions.filter(F.col("batch") > last))
+    latest = versions.groupBy("funnel_id", "week").agg(
+        F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch")).alias("t"))
+    return latest.select("funnel_id", "week", "t.*")
+
+
 def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest version of every (funnel, week) total, with conversion and blended ROAS."""
-    v = spark.read.parquet(_versions(out_dir))
-    latest = v.groupBy("funnel_id", "week").agg(
-        F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch")).alias("t"))
-    return latest.select("funnel_id", "week", "t.*").select(
+    return _latest_versions(spark, out_dir).select(
         "funnel_id", "week", *TOTAL_COLUMNS,
         ratio("purchases", "visitors").alias("cvr"),
         ratio("revenue", "ad_spend").alias("roas"),
@@ -80,15 +103,20 @@ def _touched_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, t: Th
 
 def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
                         with_alerts: bool = False, t: Thresholds = DEFAULTS,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
     """Start the stream that maintains weekly totals (and optionally alerts) under `out_dir`.
 
     `available_now=True` processes everything that has landed and stops;
-    otherwise the query keeps running and picks up new deliveries.
+    otherwise the query keeps running and picks up new deliveries. Every
+    `compact_every` micro-batches the current totals are written as a
+    snapshot, so reading them costs the snapshot plus recent versions only.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write_version(batch, _versions(out_dir), batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            # Snapshot the current totals so later reads skip the older versions.
+            _write_version(_latest_versions(spark, out_dir), _snapshots(out_dir), batch_id)
         if with_alerts:
             touched = batch.select("funnel_id").distinct()
             _write_version(_touched_alerts(spark, out_dir, touched, t), _alerts_path(out_dir), batch_id)

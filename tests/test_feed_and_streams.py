@@ -111,6 +111,21 @@ def test_stream_totals_survive_restart_and_late_rows(spark):
     assert same(feed_stream.current_alerts(spark, out), batch_alerts)
 
 
+def test_stream_totals_with_snapshots(spark):
+    rows = golden_rows()
+    work = tempfile.mkdtemp(prefix="snap-")
+    land, out, ckpt = f"{work}/land", f"{work}/out", f"{work}/ckpt"
+    for i in range(0, len(rows), 4):
+        _land(feed_df(spark, rows[i:i + 4]), land, f"{i:03d}")
+    stream = feed_stream.delivery_stream(spark, land, files_per_batch=1)
+    feed_stream.start_weekly_totals(stream, out, ckpt, with_alerts=True, compact_every=2).awaitTermination()
+    assert spark.read.parquet(f"{out}/snapshots").select("batch").distinct().count() >= 2
+    whole = feed_df(spark, rows)
+    assert same(feed_stream.current_totals(spark, out), trends.weekly_totals(whole))
+    assert same(feed_stream.current_alerts(spark, out),
+                anom.wow_drop_flags(whole).unionByName(anom.roas_floor_flags(whole)))
+
+
 def test_stream_upload_validation_judges_each_upload(spark):
     bad = golden_lines()
     bad[0] = bad[0].replace(",400,", ",abc,", 1)
