@@ -25,13 +25,12 @@ from funnelscope.operators.trends import revenue_series, roas_series
 from funnelscope.plans.storage import write_and_read
 from funnelscope.settings import DEFAULT_KEYS, DEFAULTS, Thresholds
 
-NOTES = [
+NOTES = (
     "period_aggregate_roas in by_channel divides all of a channel's revenue by its spend, "
-    "including revenue from weeks without spend.",
-    "roas_trend_by_channel and the budget opportunities use paid rows only (ad_spend > 0).",
-    "Budget gains are rough weekly estimates from a marginal return assumption, not forecasts; "
-    "test a move before scaling it.",
-]
+    "including revenue from weeks without spend. roas_trend_by_channel and the budget "
+    "opportunities use paid rows only (ad_spend > 0). Budget gains are rough weekly estimates "
+    "from a marginal return assumption, not forecasts; test a move before scaling it."
+)
 
 
 def kpi_labels(df: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
@@ -141,7 +140,7 @@ def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFA
         F.col("anomalies"),
         F.col("funnel_leak"),
         or_empty("budget_opportunities", F.array()),
-        F.array(*[F.lit(n) for n in NOTES]).alias("notes"),
+        F.lit(NOTES).alias("notes"),
     )
     return j.select(*keys, report.alias("report"))
 
