@@ -164,3 +164,49 @@ def fleet_anomaly_summary(flags: DataFrame, owners: DataFrame) -> DataFrame:
         F.count_distinct("account_id").alias("n_accounts"),
         F.count_distinct("funnel_id", "seq").alias("n_flags"),
     )
+
+
+# Reference SQL (DuckDB) for the flag columns of `anomalies`, without the free-text message.
+ANOMALY_FLAGS_SQL = """
+WITH t AS (
+    SELECT funnel_id, week,
+           CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue,
+           CAST(coalesce(sum(ad_spend), 0) AS DOUBLE) AS ad_spend,
+           CAST(coalesce(sum(visitors), 0) AS BIGINT) AS visitors,
+           CAST(coalesce(sum(purchases), 0) AS BIGINT) AS purchases
+    FROM funnel_weeks GROUP BY funnel_id, week
+), w AS (
+    SELECT *, CASE WHEN visitors <> 0 THEN CAST(purchases AS DOUBLE) / CAST(visitors AS DOUBLE) END AS cvr,
+              CASE WHEN ad_spend <> 0 THEN revenue / ad_spend END AS roas
+    FROM t
+), l AS (
+    SELECT *, lag(revenue) OVER (PARTITION BY funnel_id ORDER BY week) AS p_rev,
+              lag(cvr) OVER (PARTITION BY funnel_id ORDER BY week) AS p_cvr
+    FROM w
+), wk AS (
+    SELECT funnel_id, week, CAST(coalesce(sum(visitors), 0) AS BIGINT) AS visitors
+    FROM funnel_weeks WHERE channel = 'Social' GROUP BY funnel_id, week
+), e AS (
+    SELECT funnel_id, count(*) AS n, arg_min(visitors, week) AS f, arg_max(visitors, week) AS la
+    FROM wk GROUP BY funnel_id
+), flags AS (
+    SELECT funnel_id, 0 AS o, 'revenue_drop' AS rule, week, CAST(NULL AS VARCHAR) AS channel,
+           revenue / p_rev - 1 AS value, CAST(-0.15 AS DOUBLE) AS threshold
+    FROM l WHERE p_rev <> 0 AND revenue / p_rev - 1 < -0.15
+    UNION ALL SELECT funnel_id, 1, 'cvr_drop', week, NULL, cvr / p_cvr - 1, CAST(-0.10 AS DOUBLE)
+    FROM l WHERE p_cvr <> 0 AND cvr / p_cvr - 1 < -0.10
+    UNION ALL SELECT funnel_id, 2, 'roas_floor', week, NULL, roas, CAST(2.0 AS DOUBLE) FROM w WHERE roas < 2
+    UNION ALL SELECT funnel_id, 3, 'traffic_collapse', CAST(NULL AS DATE), 'Social',
+           CASE WHEN f <> 0 THEN CAST(la - f AS DOUBLE) / CAST(f AS DOUBLE) END, CAST(0.8 AS DOUBLE)
+    FROM e WHERE n >= 2 AND la * 5 < f * 4
+), numbered AS (
+    SELECT funnel_id, CAST(row_number() OVER (PARTITION BY funnel_id ORDER BY week NULLS LAST, o, channel) AS INTEGER)
+               AS seq, rule, week, channel, value, threshold
+    FROM flags
+)
+SELECT * FROM numbered
+UNION ALL
+SELECT DISTINCT funnel_id, 1, 'all_clear', CAST(NULL AS DATE), CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE),
+       CAST(NULL AS DOUBLE)
+FROM funnel_weeks WHERE funnel_id NOT IN (SELECT funnel_id FROM numbered)
+"""

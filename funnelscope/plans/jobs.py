@@ -255,13 +255,15 @@ def current_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return report.read_reports(spark, out_dir, sheets.schema)
 
 
-def incremental_report_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Rebuild fact sheets only for funnels with rows loaded after the stored high-water mark.
+def incremental_report_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                               since=None) -> DataFrame:
+    """Rebuild fact sheets only for funnels with rows loaded after the high-water mark.
 
-    With a fresh `state_dir` every funnel is rebuilt. See `report.refresh_reports`.
+    The mark is `since` when given, else the one stored in `state_dir`; with a
+    fresh `state_dir` every funnel is rebuilt. See `report.refresh_reports`.
     """
     state_dir = state_dir or storage.new_output_dir(spark, "incremental_report_refresh")
-    return report.refresh_reports(spark, _feed(spark, data_dir), state_dir)
+    return report.refresh_reports(spark, _feed(spark, data_dir), state_dir, since=since)
 
 
 # Uploaded files.

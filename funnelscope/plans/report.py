@@ -168,7 +168,8 @@ def read_reports(spark: SparkSession, out_dir: str, schema, keys: Keys = DEFAULT
     return docs.select(*keys, F.to_json("report", {"ignoreNullFields": "false"}).alias("report"))
 
 
-def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thresholds = DEFAULTS) -> DataFrame:
+def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thresholds = DEFAULTS,
+                    since=None) -> DataFrame:
     """Rebuild the fact sheets of funnels that received rows since the stored high-water mark.
 
     State lives in `state_dir`: `mark` holds the high-water marks of finished
@@ -178,13 +179,14 @@ def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thr
     documents are never rewritten. The run folder is named by the new mark, so
     a run stopped before it recorded its mark is repeated into the same folder
     and nothing is skipped or duplicated. Returns the rebuilt funnels with
-    their max_loaded_at and document.
+    their max_loaded_at and document. An explicit `since` replaces the stored mark.
     """
     state = state_dir.rstrip("/")
-    try:
-        since = spark.read.parquet(f"{state}/mark").agg(F.max("since")).first()[0]
-    except AnalysisException:
-        since = None
+    if since is None:
+        try:
+            since = spark.read.parquet(f"{state}/mark").agg(F.max("since")).first()[0]
+        except AnalysisException:
+            since = None
     marks = feed.groupBy("funnel_id").agg(F.max("loaded_at").alias("max_loaded_at"))
     changed = marks if since is None else marks.filter(F.col("max_loaded_at") > F.lit(since))
     changed = changed.checkpoint(eager=True)
