@@ -40,6 +40,22 @@ def wow_drop_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEF
     return flags.filter(F.col("value") < F.col("threshold"))
 
 
+def weekly_rule_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS) -> DataFrame:
+    """The three weekly rules (revenue drop, CVR drop, ROAS floor) in one pass.
+
+    Weekly totals are computed once and one window over them gives the
+    previous week; every rule then fires when its value is below its threshold.
+    """
+    wow = week_over_week(df, keys)
+    flags = wow.select(
+        *keys,
+        F.explode(F.array(_flag("revenue_drop", F.col("rev_wow"), t.revenue_drop),
+                          _flag("cvr_drop", F.col("cvr_wow"), t.cvr_drop),
+                          _flag("roas_floor", F.col("roas"), t.roas_floor))).alias("f"),
+    ).select(*keys, "f.*")
+    return flags.filter(F.col("value") < F.col("threshold"))
+
+
 def roas_floor_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS) -> DataFrame:
     """roas_floor when a week's blended ROAS is below the floor; zero-spend weeks never fire."""
     wk = weekly_totals(df, keys).filter(F.col("roas") < F.lit(t.roas_floor))
@@ -114,7 +130,7 @@ def anomalies(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS
     """
     watched = t.watched_channels if watched is None else watched
     order = F.create_map(*[x for i, r in enumerate(RULE_ORDER) for x in (F.lit(r), F.lit(i))])
-    weekly = wow_drop_flags(df, keys, t).unionByName(roas_floor_flags(df, keys, t))
+    weekly = weekly_rule_flags(df, keys, t)
     collapse = traffic_collapse_flags(channel_rows if channel_rows is not None else df, keys, t, watched,
                                       weeks=df).select(*keys, *FLAG_COLUMNS)
     flags = weekly.unionByName(collapse).withColumn("_o", order[F.col("rule")])

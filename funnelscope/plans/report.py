@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from funnelscope.functions.exprs import fixed, grouped_whole, half_even, money_label, pct
+from funnelscope.functions.exprs import (
+    fixed, grouped_whole, half_even, money_label, paid_ratio, pct, ratio, sum_long, sum_money,
+)
 from funnelscope.operators.aggregates import (
-    Keys, biggest_leak, cell_totals, channel_performance, paid_channel_roas, period_extent, period_kpis, totals,
+    Keys, cell_totals, channel_performance, paid_channel_roas, period_kpis, totals,
 )
-from funnelscope.operators.anomalies import anomalies
+from funnelscope.operators.anomalies import FLAG_COLUMNS, traffic_collapse_flags, weekly_rule_flags
 from funnelscope.operators.budget import budget_reallocation
 from funnelscope.operators.trends import revenue_series, roas_series
 from funnelscope.plans.storage import write_and_read
-from funnelscope.settings import DEFAULT_KEYS, DEFAULTS, Thresholds
+from funnelscope.settings import ALL_CLEAR, DEFAULT_KEYS, DEFAULTS, RULE_ORDER, STAGE_NAMES, STAGES, Thresholds
 
 NOTES = (
     "period_aggregate_roas in by_channel divides all of a channel's revenue by its spend, "
@@ -60,20 +62,6 @@ def channel_labels(df: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
     )
 
 
-def _by_key_list(df: DataFrame, keys: Keys, sort_fields: list[str], fields: list[str], name: str) -> DataFrame:
-    """Collect one sorted array of structs per key (sorted on `sort_fields` first)."""
-    packed = F.struct(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(sort_fields)],
-                      F.struct(*fields).alias("v"))
-    return df.groupBy(*keys).agg(F.array_sort(F.collect_list(packed)).alias("_l")).select(
-        *keys, F.transform("_l", lambda x: x["v"]).alias(name)
-    )
-
-
-def _series_map(series: DataFrame, keys: Keys, name: str) -> DataFrame:
-    entry = F.struct(F.col("channel"), F.struct(F.col("weeks"), F.col("series").alias("values")))
-    return series.groupBy(*keys).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name))
-
-
 def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
                   spine: DataFrame | None = None) -> DataFrame:
     """One row per key with the fact sheet as a nested struct column `report`.
@@ -83,66 +71,93 @@ def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFA
     levels are written from it, per (key, week) and per (key, channel, paid),
     and each section reads the smallest level that has its columns: only the
     week x channel series and the collapse rule read the cells again.
+
+    Sections are not joined: each becomes rows of (key, one struct column),
+    the rows are unioned and one grouping per key assembles the document.
     """
     cells = write_and_read(cell_totals(df, keys), "report_cells")
-    # Two small levels above the cells: per (key, week) and per (key, channel, paid).
     weekly = write_and_read(totals(cells, [*keys, "week"]), "report_weekly")
     chan = write_and_read(totals(cells.filter(F.col("channel").isNotNull()), [*keys, "channel", "paid"]),
                           "report_channels")
-    spine = weekly.select(*keys).distinct() if spine is None else spine.select(*keys).distinct()
 
-    extent = period_extent(weekly, keys)
-    kpis = period_kpis(weekly, keys).select(
-        *keys,
+    # Extent, totals and the biggest leak from one aggregation of the weekly level.
+    summary = weekly.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.min("week").alias("first_week"), F.max("week").alias("last_week"),
+        *[sum_long(s) for s in STAGES], sum_money("revenue"), sum_money("ad_spend"),
+    )
+    steps = F.array(*[
+        F.struct((F.col(STAGES[i]) - F.col(STAGES[i + 1])).alias("lost"), F.lit(-(i + 1)).alias("neg_step"),
+                 F.lit(f"{STAGE_NAMES[i]} → {STAGE_NAMES[i + 1]}").alias("step"),
+                 ratio(F.col(STAGES[i]) - F.col(STAGES[i + 1]), STAGES[i]).alias("drop_pct"))
+        for i in range(len(STAGES) - 1)
+    ])
+    leak = F.array_max(steps)
+    head = summary.select(*keys, F.struct(
+        "n_weeks", "first_week", "last_week",
         F.struct(
             F.bround("revenue", 0).cast("decimal(28,0)").alias("revenue"),
             F.bround("ad_spend", 0).cast("decimal(28,0)").alias("total_ad_spend"),
             F.col("visitors"), F.col("purchases"),
-            half_even(F.col("cvr") * 100.0, 2).alias("overall_cvr_pct"),
-            half_even("blended_roas", 1).alias("blended_roas"),
+            half_even(ratio("purchases", "visitors") * 100.0, 2).alias("overall_cvr_pct"),
+            half_even(F.coalesce(paid_ratio("revenue", "ad_spend"), F.lit(0.0)), 1).alias("blended_roas"),
         ).alias("totals"),
+        F.struct(leak["step"].alias("step"), half_even(leak["drop_pct"] * 100.0, 1).alias("drop_pct")).alias(
+            "funnel_leak"),
+    ).alias("_head"))
+
+    order = F.create_map(*[x for i, r in enumerate(RULE_ORDER) for x in (F.lit(r), F.lit(i))])
+    flags = weekly_rule_flags(weekly, keys, t).unionByName(
+        traffic_collapse_flags(cells, keys, t, t.watched_channels, weeks=weekly).select(*keys, *FLAG_COLUMNS))
+    flag_items = flags.select(*keys, F.struct(
+        F.col("week").isNull().alias("_late"), F.col("week").alias("_w"), order[F.col("rule")].alias("_o"),
+        F.col("channel").alias("_c"), F.struct(*FLAG_COLUMNS).alias("v"),
+    ).alias("_flag"))
+    chan_items = channel_performance(chan, keys).select(*keys, F.struct(
+        "channel", "visitors", "purchases", "revenue", "ad_spend", "cvr_pct",
+        F.col("roas").alias("period_aggregate_roas")).alias("_chan"))
+
+    def entries(series: DataFrame, name: str) -> DataFrame:
+        return series.select(*keys, F.struct(
+            F.col("channel"), F.struct(F.col("weeks"), F.col("series").alias("values"))).alias(name))
+
+    rev_items = entries(revenue_series(cells, keys, weeks=weekly), "_rev")
+    roas_items = entries(roas_series(cells, keys), "_roas")
+    move_items = budget_reallocation(chan, keys, t, weeks=weekly).select(*keys, F.struct(
+        "seq", "from_channel", "from_roas", "to_channel", "to_roas", "weekly_move", "gain_low", "gain_base",
+        "gain_high", "confidence").alias("_move"))
+
+    parts = [head, flag_items, chan_items, rev_items, roas_items, move_items]
+    if spine is not None:
+        parts.append(spine.select(*keys).distinct())
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    doc = rows.groupBy(*keys).agg(
+        F.max("_head").alias("_head"),
+        F.array_sort(F.collect_list("_flag")).alias("_flags"),
+        F.array_sort(F.collect_list("_chan")).alias("by_channel"),
+        F.map_from_entries(F.array_sort(F.collect_list("_rev"))).alias("revenue_trend_by_channel"),
+        F.map_from_entries(F.array_sort(F.collect_list("_roas"))).alias("roas_trend_by_channel"),
+        F.array_sort(F.collect_list("_move")).alias("budget_opportunities"),
     )
-    by_channel = _by_key_list(
-        channel_performance(chan, keys).withColumnRenamed("roas", "period_aggregate_roas"),
-        keys, ["channel"],
-        ["channel", "visitors", "purchases", "revenue", "ad_spend", "cvr_pct", "period_aggregate_roas"],
-        "by_channel",
-    )
-    rev = _series_map(revenue_series(cells, keys, weeks=weekly), keys, "revenue_trend_by_channel")
-    roas = _series_map(roas_series(cells, keys), keys, "roas_trend_by_channel")
-    flags = _by_key_list(anomalies(weekly, keys, t, spine=spine, channel_rows=cells), keys, ["seq"],
-                         ["rule", "week", "channel", "value", "threshold"], "anomalies")
-    leak = biggest_leak(weekly, keys).select(
-        *keys, F.struct("step", half_even(F.col("drop_pct") * 100.0, 1).alias("drop_pct")).alias("funnel_leak"))
-    budget = _by_key_list(
-        budget_reallocation(chan, keys, t, weeks=weekly), keys, ["seq"],
-        ["seq", "from_channel", "from_roas", "to_channel", "to_roas", "weekly_move", "gain_low", "gain_base",
-         "gain_high", "confidence"],
-        "budget_opportunities",
-    )
-    on = list(keys)
-    j = spine
-    for part in (extent, kpis, by_channel, rev, roas, flags, leak, budget):
-        j = j.join(part, on, "left")
-    types = {f.name: f.dataType.simpleString() for f in j.schema.fields}
-
-    def or_empty(c: str, empty):
-        return F.coalesce(F.col(c), empty.cast(types[c])).alias(c)
-
+    clear = F.array(F.struct(
+        F.lit(ALL_CLEAR).alias("rule"), F.lit(None).cast("date").alias("week"),
+        F.lit(None).cast("string").alias("channel"), F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("double").alias("threshold")))
     report = F.struct(
-        F.coalesce(F.col("n_weeks"), F.lit(0)).alias("period_weeks"),
-        F.concat(F.date_format("first_week", "yyyy-MM-dd"), F.lit(" to "),
-                 F.date_format("last_week", "yyyy-MM-dd")).alias("date_range"),
-        F.col("totals"),
-        or_empty("by_channel", F.array()),
-        or_empty("revenue_trend_by_channel", F.create_map()),
-        or_empty("roas_trend_by_channel", F.create_map()),
-        F.col("anomalies"),
-        F.col("funnel_leak"),
-        or_empty("budget_opportunities", F.array()),
+        F.coalesce(F.col("_head.n_weeks"), F.lit(0).cast("bigint")).alias("period_weeks"),
+        F.concat(F.date_format("_head.first_week", "yyyy-MM-dd"), F.lit(" to "),
+                 F.date_format("_head.last_week", "yyyy-MM-dd")).alias("date_range"),
+        F.col("_head.totals").alias("totals"),
+        F.col("by_channel"),
+        F.col("revenue_trend_by_channel"),
+        F.col("roas_trend_by_channel"),
+        F.when(F.size("_flags") == 0, clear).otherwise(F.transform("_flags", lambda x: x["v"])).alias("anomalies"),
+        F.col("_head.funnel_leak").alias("funnel_leak"),
+        F.col("budget_opportunities"),
         F.lit(NOTES).alias("notes"),
     )
-    return j.select(*keys, report.alias("report"))
+    return doc.select(*keys, report.alias("report"))
 
 
 def report_json(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
