@@ -9,7 +9,6 @@ result DataFrame so callers can inspect or count it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelscope.operators import aggregates as agg
 from funnelscope.operators import anomalies as anom

@@ -20,7 +20,7 @@ MONEY_TYPE = "decimal(18,4)"
 MONEY_SUM_TYPE = "decimal(28,4)"
 
 # The nine columns of the funnel upload format, in header order.
-CONTRACT_COLUMNS = ("week", "channel") + MEASURES
+UPLOAD_COLUMNS = ("week", "channel") + MEASURES
 
 # Anomaly rule codes in report order within a week; the collapse rule comes last.
 RULE_ORDER = ("revenue_drop", "cvr_drop", "roas_floor", "traffic_collapse")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.exprs import clean_text_field
-from funnelscope.settings import CONTRACT_COLUMNS
+from funnelscope.settings import UPLOAD_COLUMNS
 
 # One CSV field after its separating comma: a double-quoted field (doubled quotes
 # inside) or a run of non-commas. Lines get a leading comma so no match is empty.
@@ -54,7 +54,7 @@ def header_positions(uploads: DataFrame) -> DataFrame:
     h = uploads.select("upload_id", "funnel_id", header_names(F.col("header")).alias("names"))
     return h.select(
         "upload_id", "funnel_id", "names",
-        *[F.array_position("names", name).cast("int").alias(f"_pos_{name}") for name in CONTRACT_COLUMNS],
+        *[F.array_position("names", name).cast("int").alias(f"_pos_{name}") for name in UPLOAD_COLUMNS],
     )
 
 
@@ -76,7 +76,7 @@ def csv_scan(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     bound = [
         clean_text_field(F.when(F.col(f"_pos_{name}") > 0,
                                 F.try_element_at(F.col("_f"), F.col(f"_pos_{name}")))).alias(name)
-        for name in CONTRACT_COLUMNS
+        for name in UPLOAD_COLUMNS
     ]
     return rows.withColumn("_f", fields).select(
         F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), *bound
