@@ -221,9 +221,11 @@ def funnel_report_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     Documents go to `out_dir`, or to a fresh folder under the shared checkpoint folder.
     """
     out_dir = out_dir or storage.new_output_dir(spark, "funnel_report_json")
-    sheets = report.report_struct(_feed(spark, data_dir), FEED_KEYS)
-    report.write_reports(sheets, out_dir)
-    return report.read_reports(spark, out_dir, sheets.schema)
+    with storage.Scratch(spark) as scratch:
+        sheets = report.report_struct(_feed(spark, data_dir), FEED_KEYS, scratch=scratch)
+        schema = sheets.schema
+        report.write_reports(sheets, out_dir)
+    return report.read_reports(spark, out_dir, schema)
 
 
 # Connector feed hygiene.
@@ -248,10 +250,12 @@ def current_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     document per funnel.
     """
     out_dir = out_dir or storage.new_output_dir(spark, "current_funnel_report")
-    resolved = storage.write_and_read(feed_ops.current_rows(_feed(spark, data_dir)), "resolved_feed")
-    sheets = report.report_struct(resolved, FEED_KEYS)
-    report.write_reports(sheets, out_dir)
-    return report.read_reports(spark, out_dir, sheets.schema)
+    with storage.Scratch(spark) as scratch:
+        resolved = storage.write_and_read(feed_ops.current_rows(_feed(spark, data_dir)), "resolved_feed", scratch)
+        sheets = report.report_struct(resolved, FEED_KEYS, scratch=scratch)
+        schema = sheets.schema
+        report.write_reports(sheets, out_dir)
+    return report.read_reports(spark, out_dir, schema)
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,

@@ -24,7 +24,7 @@ from funnelscope.operators.aggregates import (
 from funnelscope.operators.anomalies import FLAG_COLUMNS, traffic_collapse_flags, weekly_rule_flags
 from funnelscope.operators.budget import budget_reallocation
 from funnelscope.operators.trends import revenue_series, roas_series
-from funnelscope.plans.storage import write_and_read
+from funnelscope.plans.storage import Scratch, write_and_read
 from funnelscope.settings import ALL_CLEAR, DEFAULT_KEYS, DEFAULTS, RULE_ORDER, STAGE_NAMES, STAGES, Thresholds
 
 NOTES = (
@@ -63,7 +63,7 @@ def channel_labels(df: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
 
 
 def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
-                  spine: DataFrame | None = None) -> DataFrame:
+                  spine: DataFrame | None = None, scratch: Scratch | None = None) -> DataFrame:
     """One row per key with the fact sheet as a nested struct column `report`.
 
     The source is scanned and shuffled once, into a cell aggregate per
@@ -74,11 +74,13 @@ def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFA
 
     Sections are not joined: each becomes rows of (key, one struct column),
     the rows are unioned and one grouping per key assembles the document.
+    With a `scratch` scope the written levels are removed when it ends, so
+    the result must be written before then.
     """
-    cells = write_and_read(cell_totals(df, keys), "report_cells")
-    weekly = write_and_read(totals(cells, [*keys, "week"]), "report_weekly")
+    cells = write_and_read(cell_totals(df, keys), "report_cells", scratch)
+    weekly = write_and_read(totals(cells, [*keys, "week"]), "report_weekly", scratch)
     chan = write_and_read(totals(cells.filter(F.col("channel").isNotNull()), [*keys, "channel", "paid"]),
-                          "report_channels")
+                          "report_channels", scratch)
 
     # Extent, totals and the biggest leak from one aggregation of the weekly level.
     summary = weekly.groupBy(*keys).agg(
@@ -161,9 +163,9 @@ def report_struct(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFA
 
 
 def report_json(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS,
-                spine: DataFrame | None = None) -> DataFrame:
+                spine: DataFrame | None = None, scratch: Scratch | None = None) -> DataFrame:
     """The fact sheet as one JSON string per key; undefined numbers are JSON null."""
-    s = report_struct(df, keys, t, spine)
+    s = report_struct(df, keys, t, spine, scratch)
     return s.select(*keys, F.to_json("report", {"ignoreNullFields": "false"}).alias("report"))
 
 
@@ -210,11 +212,13 @@ def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thr
     if mark_micros is None:
         return changed.withColumn("report", F.lit(None).cast("string")).limit(0)
     rows = feed.join(changed.select("funnel_id"), "funnel_id", "left_semi")
-    sheets = report_struct(rows, ("funnel_id",), t)
     run_dir = f"{state}/reports/run={mark_micros}"
-    write_reports(sheets, run_dir)
+    with Scratch(spark) as scratch:
+        sheets = report_struct(rows, ("funnel_id",), t, scratch=scratch)
+        schema = sheets.schema
+        write_reports(sheets, run_dir)
     new_mark.write.mode("append").parquet(f"{state}/mark")
-    fresh = read_reports(spark, run_dir, sheets.schema)
+    fresh = read_reports(spark, run_dir, schema)
     return fresh.join(changed, "funnel_id", "inner").select("funnel_id", "max_loaded_at", "report")
 
 

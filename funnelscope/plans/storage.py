@@ -36,20 +36,46 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/funnelscope/{name}/{uuid.uuid4().hex}"
 
 
-def write_and_read(df: DataFrame, name: str) -> DataFrame:
+def write_and_read(df: DataFrame, name: str, scratch: Scratch | None = None) -> DataFrame:
     """Write `df` as Parquet under the shared root and continue from the written table.
 
     Use it where several outputs consume one intermediate: each consumer
     then scans the written table (with column pruning and filter pushdown)
     instead of recomputing it, and a lost executor costs a re-read rather
-    than a recomputation from the source.
+    than a recomputation from the source. With a `scratch` scope the folder
+    is removed when the scope ends.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.made.append(path)
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """A scope for intermediate tables: folders written inside it are removed at its end.
+
+    Only folders this process created in the scope are removed. Use it around a
+    job whose result has been written elsewhere before the scope ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.made.clear()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` reliably in the checkpoint folder and continue from there."""
     return df.checkpoint(eager=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -252,3 +253,18 @@ def test_brief_mentions_leak_and_first_move(golden):
 
     text = executive_brief(golden).first().brief
     assert "$52,500" in text and "Product Views → Add to Cart" in text and "from Social to Newsletter" in text
+
+
+def test_scratch_removes_only_its_intermediates(spark, golden):
+    import os
+
+    from funnelscope.plans import storage
+
+    out = tempfile.mkdtemp(prefix="sheets-")
+    with storage.Scratch(spark) as scratch:
+        sheets = report.report_struct(golden, scratch=scratch)
+        made = list(scratch.made)
+        assert len(made) == 3 and all(os.path.isdir(p.replace("file:", "")) for p in made)
+        report.write_reports(sheets, out)
+    assert not any(os.path.exists(p.replace("file:", "")) for p in made)
+    assert os.path.isdir(out)
