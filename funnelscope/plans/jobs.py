@@ -339,3 +339,8 @@ def funnel_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def growth_brief_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short executive brief per funnel, written from its fact sheet."""
     return brief.executive_brief(_feed(spark, data_dir), FEED_KEYS)
+
+
+def resolved_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly totals over the resolved feed, so restated and retried deliveries count once."""
+    return trends.weekly_totals(feed_ops.current_rows(_feed(spark, data_dir)), FEED_KEYS)
