@@ -53,6 +53,7 @@ def test_merge_in_any_order_gives_same_table(spark):
 
 def test_quality_profile_counts(spark):
     first, retry, restated, week2 = deliveries(spark)
+    # A deliberately faulty row made up for the test: no channel, no spend, negative revenue, late.
     odd = feed_row("2025-03-10", None, 0, 5, 1, 1, 1, -3, None, batch_id=3, loaded_at=T + dt.timedelta(days=60))
     p = feed_ops.quality_profile(feed_df(spark, first + retry + restated + week2 + [odd])).first()
     assert (p.n_rows, p.repeated_rows, p.restated_weeks) == (7, 2, 1)
@@ -127,6 +128,7 @@ def test_stream_totals_with_snapshots(spark):
 
 
 def test_stream_upload_validation_judges_each_upload(spark):
+    # An upload with a deliberately corrupted cell, made up for the test.
     bad = golden_lines()
     bad[0] = bad[0].replace(",400,", ",abc,", 1)
     u, ln = make_upload(spark, [(1, 7, HEADER, golden_lines(), T), (2, 7, HEADER, bad, T)])

@@ -1,4 +1,8 @@
-"""Uploaded CSV files: scanning, validation, typing, loading and the CSV round trip."""
+"""Uploaded CSV files: scanning, validation, typing, loading and the CSV round trip.
+
+Every file here is made up for the test; the corrupted cells (abc, blanks,
+"1,200", negative values, impossible dates) are deliberate.
+"""
 
 from __future__ import annotations
 
@@ -56,6 +60,7 @@ def test_renamed_week_is_missing_without_date_error(spark):
 
 
 def test_non_numeric_counts_blank_and_separators(spark):
+    # Deliberately corrupted cells, made up for the test.
     lines = golden_lines()
     lines[0] = lines[0].replace(",400,", ",abc,", 1)
     lines[1] = lines[1].replace(",500,", ",,", 1)
@@ -79,6 +84,7 @@ def test_negative_only_when_column_parses(spark):
 
 @pytest.mark.parametrize("bad", ["2025-02-30", "", "TBD", "2024-13-01"])
 def test_bad_dates(spark, bad):
+    # A deliberately broken week value, made up for the test.
     lines = golden_lines()
     lines[3] = bad + lines[3][len("2025-03-03"):]
     assert errors_of(spark, HEADER, lines) == [("bad_date", "week", 1)]
@@ -117,6 +123,7 @@ def test_normalize_rounds_counts_and_money(spark):
 
 
 def test_newest_valid_upload_replaces_funnel(spark):
+    # An upload with a deliberately corrupted cell, made up for the test.
     bad = golden_lines()
     bad[0] = bad[0].replace(",400,", ",abc,", 1)
     files = [
@@ -135,6 +142,7 @@ def test_newest_valid_upload_replaces_funnel(spark):
 
 
 def test_upload_reports_and_restart(spark):
+    # An upload with a deliberately corrupted cell, made up for the test.
     bad = golden_lines()
     bad[0] = bad[0].replace(",400,", ",abc,", 1)
     u, ln = make_upload(spark, [(1, 7, HEADER, golden_lines(), T0), (2, 7, HEADER, bad, T0)])
