@@ -155,6 +155,10 @@ def test_upload_reports_and_restart(spark):
     doc = json.loads(both[1].report)
     assert doc["totals"]["revenue"] == 52500 and doc["period_weeks"] == 4
     assert loading.run_upload_reports(spark, u, ln, out).count() == 2
+    published = [json.loads(r.value) for r in spark.read.text(f"{out}/reports").collect()]
+    assert [d["upload_id"] for d in published] == [1] and published[0]["report"] == doc
+    errs = spark.read.json(f"{out}/errors").collect()
+    assert [(r.upload_id, r.errors) for r in errs] == [(2, ["non_numeric"])]
 
 
 def test_csv_export_round_trip(spark):
