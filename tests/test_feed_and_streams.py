@@ -51,6 +51,17 @@ def test_merge_in_any_order_gives_same_table(spark):
     assert same(step, everything)
 
 
+def test_versioned_current_feed_merges_one_delivery_at_a_time(spark):
+    from funnelscope.plans import loading
+
+    first, retry, restated, week2 = deliveries(spark)
+    table = tempfile.mkdtemp(prefix="current-")
+    for part in (week2, restated, first, retry, restated):
+        cur = loading.merge_into_current_feed(spark, table, feed_df(spark, part))
+    assert same(cur, feed_ops.current_rows(feed_df(spark, first + retry + restated + week2)))
+    assert loading._committed_versions(spark, table) == [0, 1, 2, 3, 4]
+
+
 def test_quality_profile_counts(spark):
     first, retry, restated, week2 = deliveries(spark)
     # A deliberately faulty row made up for the test: no channel, no spend, negative revenue, late.
