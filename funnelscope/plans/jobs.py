@@ -293,21 +293,21 @@ def upload_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.missing_columns(tables.uploads(spark, data_dir))
 
 
-def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _upload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     u, lines = _uploads(spark, data_dir)
     return val.check_counts(u, up.csv_scan(u, lines))
 
 
 def upload_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.non_numeric(_checks(spark, data_dir))
+    return val.non_numeric(_upload_checks(spark, data_dir))
 
 
 def upload_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.negative_values(_checks(spark, data_dir))
+    return val.negative_values(_upload_checks(spark, data_dir))
 
 
 def upload_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.bad_dates(_checks(spark, data_dir))
+    return val.bad_dates(_upload_checks(spark, data_dir))
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
