@@ -1,11 +1,11 @@
-"""Display labels and the per-funnel JSON fact sheet.
-
-The fact sheet is assembled from the operator outputs: each section is
-reduced to one row per key (a struct or a sorted array), and the sections are
-joined on the key. Every section is bounded by weeks x channels of one funnel,
-not by its row count, so a very large funnel still yields a small document.
-All sections are derived from one cell-level aggregate of the input, which
-Spark computes once per plan and reuses through exchange reuse.
+"""Display labels, the per-funnel JSON fact sheet and its incremental refresh.
+
+The fact sheet is assembled from the operator outputs: each section becomes
+rows of (key, struct), the rows of all sections are unioned, and one grouping
+per key collects them into the document. Every section is bounded by
+weeks x channels of one funnel, not by its row count, so a very large funnel
+still yields a small document. All sections derive from one cell-level
+aggregate of the input, written once to the shared folder.
 """
 
 from __future__ import annotations
