@@ -59,21 +59,32 @@ def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}/snapshots"
 
 
-def _latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest (funnel, week) totals: the latest snapshot plus the versions written after it."""
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("funnel_id"), F.lit(buckets)).cast("int")
+
+
+def _latest_versions(spark: SparkSession, out_dir: str, only_buckets: list[int] | None = None) -> DataFrame:
+    """Newest (funnel, week) totals: the latest snapshot plus the versions written after it.
+
+    Versions and snapshots are partitioned by funnel bucket; `only_buckets`
+    limits the read to those partitions.
+    """
     from pyspark.sql.utils import AnalysisException
 
-    versions = spark.read.parquet(_versions(out_dir))
+    def pruned(df: DataFrame) -> DataFrame:
+        return df if only_buckets is None else df.filter(F.col("bucket").isin(only_buckets))
+
+    versions = pruned(spark.read.parquet(_versions(out_dir)))
     try:
         snaps = spark.read.parquet(_snapshots(out_dir))
         last = snaps.agg(F.max("batch")).first()[0]
     except AnalysisException:
         last = None
     if last is not None:
-        base = snaps.filter(F.col("batch") == last)
+        base = pruned(snaps.filter(F.col("batch") == last))
         versions = base.unionByName(versions.filter(F.col("batch") > last))
     latest = versions.groupBy("funnel_id", "week").agg(
-        F.max_by(F.struct(*TOTAL_COLUMNS), F.col("batch")).alias("t"))
+        F.max_by(F.struct(*TOTAL_COLUMNS, "bucket"), F.col("batch")).alias("t"))
     return latest.select("funnel_id", "week", "t.*")
 
 
@@ -86,40 +97,53 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def _write_version(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path}/batch={batch_id}")
 
 
 def _alerts_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/alerts"
 
 
-def _touched_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, t: Thresholds) -> DataFrame:
-    """Complete alert set of each touched funnel; a funnel with none keeps a marker row."""
-    totals = current_totals(spark, out_dir).join(touched, "funnel_id", "left_semi")
+def _touched_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, t: Thresholds,
+                    buckets: list[int]) -> DataFrame:
+    """Complete alert set of each touched funnel; a funnel with none keeps a marker row.
+
+    Only the buckets of the touched funnels are read.
+    """
+    totals = _latest_versions(spark, out_dir, buckets).join(touched, "funnel_id", "left_semi")
     flags = wow_drop_flags(totals, ("funnel_id",), t).unionByName(roas_floor_flags(totals, ("funnel_id",), t))
     return touched.join(flags, "funnel_id", "left").select("funnel_id", *FLAG_COLUMNS)
 
 
 def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
                         with_alerts: bool = False, t: Thresholds = DEFAULTS,
-                        available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = 20,
+                        buckets: int = 64) -> StreamingQuery:
     """Start the stream that maintains weekly totals (and optionally alerts) under `out_dir`.
 
     `available_now=True` processes everything that has landed and stops;
     otherwise the query keeps running and picks up new deliveries. Every
     `compact_every` micro-batches the current totals are written as a
     snapshot, so reading them costs the snapshot plus recent versions only.
+    Versions and snapshots are partitioned into `buckets` funnel buckets, and
+    the alert refresh of a micro-batch reads only the buckets it touched.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_version(batch, _versions(out_dir), batch_id)
+        batch = batch.withColumn("bucket", _bucket(buckets))
+        _write_version(batch, _versions(out_dir), batch_id, "bucket")
         if compact_every and batch_id % compact_every == compact_every - 1:
             # Snapshot the current totals so later reads skip the older versions.
-            _write_version(_latest_versions(spark, out_dir), _snapshots(out_dir), batch_id)
+            _write_version(_latest_versions(spark, out_dir), _snapshots(out_dir), batch_id, "bucket")
         if with_alerts:
             touched = batch.select("funnel_id").distinct()
-            _write_version(_touched_alerts(spark, out_dir, touched, t), _alerts_path(out_dir), batch_id)
+            # At most `buckets` values: the partitions this batch's funnels live in.
+            hit = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+            _write_version(_touched_alerts(spark, out_dir, touched, t, hit), _alerts_path(out_dir), batch_id)
 
     writer = (running_totals(deliveries).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch))
