@@ -49,21 +49,21 @@ def paid_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col("ad_spend") > 0)
 
 
-def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, lead: int = 1) -> DataFrame:
     """The first k rows per key in `order` (ascending, NULLs first), numbered row_no.
 
     A plain row_number window would sort every row of a key in one task. This
     version keeps the work proportional to k:
 
-    1. Count rows per (key, order[0], order[1]) cell; the counts are a
-       map-side combined aggregate.
+    1. Count rows per (key, first `lead` order columns) cell, e.g. per
+       (funnel, week): a map-side combined aggregate far smaller than the rows.
     2. A running count over the cells of each key marks the cells that can
        hold one of the first k rows; rows of other cells are dropped with a
        semi join before any wide sort.
     3. The survivors are cut to k per (key, input partition), which bounds
        the work for a cell that is itself very large, then to k per key.
     """
-    lead = list(order[:2])
+    lead = list(order[:lead])
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
     cells = df.groupBy(*keys, *lead).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in lead]).rowsBetween(
