@@ -33,6 +33,12 @@ from funnelscope.settings import DEFAULTS, Thresholds
 from funnelscope.sources.tables import FEED_SCHEMA
 
 TOTAL_COLUMNS = ("revenue", "visitors", "purchases", "ad_spend")
+ALERT_SCHEMA = "funnel_id BIGINT, rule STRING, week DATE, channel STRING, value DOUBLE, threshold DOUBLE"
+# Layout of written totals: one row per (funnel, week) and version, partitioned by batch and bucket.
+VERSION_SCHEMA = (
+    "funnel_id BIGINT, week DATE, revenue DECIMAL(28,4), visitors BIGINT, purchases BIGINT, "
+    "ad_spend DECIMAL(28,4), batch INT, bucket INT"
+)
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 8) -> DataFrame:
@@ -74,9 +80,12 @@ def _latest_versions(spark: SparkSession, out_dir: str, only_buckets: list[int]
     def pruned(df: DataFrame) -> DataFrame:
         return df if only_buckets is None else df.filter(F.col("bucket").isin(only_buckets))
 
-    versions = pruned(spark.read.parquet(_versions(out_dir)))
     try:
-        snaps = spark.read.parquet(_snapshots(out_dir))
+        versions = pruned(spark.read.schema(VERSION_SCHEMA).parquet(_versions(out_dir)))
+    except AnalysisException:  # nothing has arrived yet
+        versions = spark.createDataFrame([], VERSION_SCHEMA)
+    try:
+        snaps = spark.read.schema(VERSION_SCHEMA).parquet(_snapshots(out_dir))
         last = snaps.agg(F.max("batch")).first()[0]
     except AnalysisException:
         last = None
@@ -133,6 +142,8 @@ def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str
     the alert refresh of a micro-batch reads only the buckets it touched.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # no (funnel, week) total changed in this micro-batch
         spark = batch.sparkSession
         batch = batch.withColumn("bucket", _bucket(buckets))
         _write_version(batch, _versions(out_dir), batch_id, "bucket")
@@ -153,7 +164,12 @@ def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerts in force: for each funnel, the alert set of the newest batch that touched it."""
-    a = spark.read.parquet(_alerts_path(out_dir))
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        a = spark.read.parquet(_alerts_path(out_dir))
+    except AnalysisException:  # no micro-batch has changed any total yet
+        return spark.createDataFrame([], ALERT_SCHEMA)
     newest = a.groupBy("funnel_id").agg(F.max("batch").alias("batch"))
     live = a.join(newest, ["funnel_id", "batch"], "left_semi").filter(F.col("rule").isNotNull())
     return live.select("funnel_id", *FLAG_COLUMNS)

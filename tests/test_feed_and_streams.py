@@ -162,3 +162,9 @@ def test_money_types_stay_decimal(spark):
     t = trends.weekly_totals(df)
     assert dict(t.dtypes)["revenue"] == "decimal(28,4)"
     assert t.agg(F.sum("revenue")).first()[0] == Decimal("52500.0000")
+
+
+def test_stream_readers_before_any_arrival(spark):
+    out = tempfile.mkdtemp(prefix="empty-")
+    assert feed_stream.current_totals(spark, out).count() == 0
+    assert feed_stream.current_alerts(spark, out).count() == 0
