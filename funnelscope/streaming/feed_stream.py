@@ -107,10 +107,12 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write_version(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/batch={batch_id}")
+        # One writer per bucket keeps each version at one file per bucket.
+        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+            f"{path}/batch={batch_id}")
+    else:
+        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def _alerts_path(out_dir: str) -> str:
@@ -131,7 +133,7 @@ def _touched_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, t: Th
 def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
                         with_alerts: bool = False, t: Thresholds = DEFAULTS,
                         available_now: bool = True, compact_every: int = 20,
-                        buckets: int = 64) -> StreamingQuery:
+                        buckets: int = 16) -> StreamingQuery:
     """Start the stream that maintains weekly totals (and optionally alerts) under `out_dir`.
 
     `available_now=True` processes everything that has landed and stops;
@@ -139,11 +141,10 @@ def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str
     `compact_every` micro-batches the current totals are written as a
     snapshot, so reading them costs the snapshot plus recent versions only.
     Versions and snapshots are partitioned into `buckets` funnel buckets, and
-    the alert refresh of a micro-batch reads only the buckets it touched.
+    the alert refresh of a micro-batch reads only the buckets it touched; raise
+    `buckets` with the number of funnels so a bucket stays a small read.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return  # no (funnel, week) total changed in this micro-batch
         spark = batch.sparkSession
         batch = batch.withColumn("bucket", _bucket(buckets))
         _write_version(batch, _versions(out_dir), batch_id, "bucket")
