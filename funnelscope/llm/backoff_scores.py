@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelscope.llm.text import slices
 from funnelscope.plans.storage import write_and_read
 
 FLUSH = 500_000
@@ -41,7 +42,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         def out() -> pa.RecordBatch:
             return pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0):
                 seen.update((text.as_py() or "").encode().lower().split())
                 if len(seen) > FLUSH:
@@ -79,7 +80,7 @@ def _common_pairs(docs: DataFrame, ids) -> dict[int, int]:
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordPairs(ids.value)
-        for batch in batches:
+        for batch in slices(batches, 2_000):
             pairs, holders = np.unique(np.concatenate([split(text.as_py())[1] for text in batch.column(0)]), return_counts=True)
             often = holders >= max(2, COMMON_SHARE * batch.num_rows)
             yield pa.record_batch([pa.array(pairs[often]), pa.array(holders[often], pa.int64())], ["pair", "n"])
@@ -93,7 +94,7 @@ def _common_pairs(docs: DataFrame, ids) -> dict[int, int]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, totals = WordPairs(ids.value), np.zeros(len(common), dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0):
                 _, pairs, times = split(text.as_py())
                 at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
@@ -121,10 +122,13 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
     of_total, cost = math.log(total or 1), math.log(discount)
     common = context.broadcast(tuple(np.array(sorted(_common_pairs(docs, ids).items()), dtype=np.int64).reshape(-1, 2).T))
 
+    def backed_off(pair: np.ndarray) -> np.ndarray:
+        return cost + logs.value[pair & ((1 << ID_BITS) - 1)] - of_total
+
     def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's score from its first word and common pairs, with its other pairs."""
+        """Each document's score as if the corpus had its less common pairs once, and those pairs."""
         split, log, (pairs, totals) = WordPairs(ids.value), logs.value, common.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column("text"):
                 words, found, times = split(text.as_py())
@@ -134,6 +138,7 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
                     hit = pairs[at] == found
                     sum_ += float((times[hit] * (np.log(totals[at[hit]]) - log[found[hit] >> ID_BITS])).sum())
                     found, times = found[~hit], times[~hit]
+                sum_ += float((times * backed_off(found)).sum())
                 rows.append((len(words), sum_, found, times))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = (pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
@@ -141,10 +146,10 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
             yield pa.record_batch([batch.column("doc_id"), batch.column("row"), *made], ["doc_id", "row", "n_words", "sum", "pair", "times"])
 
     @F.pandas_udf("double")
-    def pair_score(pair: pd.Series, n: pd.Series) -> pd.Series:
-        log, pair = logs.value, np.maximum(pair.to_numpy(), 0)
-        backed_off = cost + log[pair & ((1 << ID_BITS) - 1)] - of_total
-        return pd.Series(np.where(n > 1, np.log(np.maximum(n, 1)) - log[pair >> ID_BITS], backed_off))
+    def gain(pair: pd.Series, n: pd.Series) -> pd.Series:
+        """What a pair scores more if the corpus has it `n` times."""
+        pair = pair.to_numpy()
+        return pd.Series(np.log(n.to_numpy()) - logs.value[pair >> ID_BITS] - backed_off(pair))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     started = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
@@ -159,8 +164,9 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
         *[F.when(first, F.col(c)).alias(c) for c in ("doc_id", "n_words", "sum")],
     )
     n = F.sum("times").over(Window.partitionBy("pair"))
-    other_pairs = F.when(F.col("times") > 0, F.col("times") * pair_score("pair", "n")).otherwise(0.0)
-    scored = dealt.withColumn("n", n).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), (F.sum("sum") + F.sum(other_pairs)).alias("sum")
+    counted = dealt.withColumn("n", n).filter("n > 1 or n_words is not null")
+    more = F.when(F.col("n") > 1, F.col("times") * gain(F.greatest("pair", F.lit(0)), F.greatest("n", F.lit(1)))).otherwise(0.0)
+    scored = counted.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), (F.sum("sum") + F.sum(more)).alias("sum")
     )
     return scored.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score"))

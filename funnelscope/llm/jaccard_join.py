@@ -7,18 +7,19 @@ Documents with equal sets are one node. Nodes then pass three filters, none of
 which loses a link:
 
 1. A set that links with another one shares most of its shingles. So a node in
-   which too many shingles occur nowhere else has no partner. That is counted
-   for the shingles whose hash is in a fixed range, which is wide enough to drop
-   most nodes.
+   which too many shingles occur nowhere else has no partner. Shingles whose hash
+   is in a fixed range are counted first, which drops most nodes, and then all
+   shingles of the nodes that are left.
 2. Two sets that link share a shingle among the first few of each, in any order
    that is the same for all sets. The first such order goes by rarity, so that
    common phrases come last, and proposes pairs.
 3. Each further order breaks ties in rarity differently. Pairs must share one of
    the first shingles in those orders, too, before their sets are compared.
 
-In a large group of near copies almost all pairs link. So all members that share
-a shingle are first compared with one of them, twice. Only pairs that are still in
-different components are compared after that.
+In a large group of near copies, most members link with the one that has the
+fewest shingles of its own. So all nodes that share a shingle are first compared
+with that one, then with another. Only pairs that are still in different
+components are compared after that.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.components import connected_components
-from funnelscope.llm.text import hinted
+from funnelscope.llm.text import hinted, slices
 from funnelscope.plans.storage import write_and_read
 
 ORDERS = 3
@@ -56,29 +57,39 @@ def fewest_shared(n: Column, percent: int) -> Column:
 
 
 def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, a key of its set, and its shingles with the smallest hashes."""
+    """Each document's number of shingles, a key of its set, and its shingles in the range that is counted first."""
     bound = int(2**63 * min(1.0, 2 * (1 - percent / 100)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                found = shingle_hashes(text.as_py() or "", size)
-                n = len(found)
-                first = n - -(-n * percent // 100) + 1 if n else 0
-                rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), found[: max(first, int(np.searchsorted(found, bound)))]))
-            columns = list(zip(*rows)) or [[]] * 3
-            kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["doc_id", "n", "set_key", "low"])
+        for batch in slices(batches):
+            found = [shingle_hashes(text.as_py() or "", size) for text in batch.column("text")]
+            made = [
+                pa.array([len(s) for s in found], pa.int64()),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
+                pa.array([s[: np.searchsorted(s, bound)] for s in found], pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch([batch.column("doc_id"), *made], ["doc_id", "n", "set_key", "low"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     made = docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, n long, set_key binary, low {SHINGLES}")
-    return write_and_read(made, "shingle_sets").withColumn("bound", F.lit(bound))
+    return write_and_read(made, "shingle_sets")
+
+
+def _suspects(nodes: DataFrame, percent: int) -> DataFrame:
+    """Nodes that have few enough shingles of their own in the range that is counted first."""
+    holders = (
+        nodes.select("node", F.explode("low").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
+    )
+    own = holders.filter("holders = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    few = F.coalesce("own", F.lit(0)) <= F.col("n") - fewest_shared(F.col("n"), percent)
+    return write_and_read(nodes.select("node", "n").join(own, "node", "left").filter(few).select("node"), "suspects")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [shingle_hashes(text.as_py() or "", size) for text in batch.column("text")]
             yield pa.record_batch([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
 
@@ -87,53 +98,47 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return write_and_read(rows.mapInArrow(sets, f"node {kind}, shingles {SHINGLES}"), "whole_sets")
 
 
-def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Nodes that may have a partner, with their first shared shingles in each order: node, n, first0, first1, ..."""
-    low = nodes.select("node", F.explode("low").alias("shingle"), "bound")
-    holders = low.filter("shingle < bound").groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("node"))
-    alone = F.col("holders") == 1
-    # One row for each shared shingle, and one for each node with the number of its own shingles.
-    counted = write_and_read(
-        holders.groupBy(F.when(~alone, F.col("shingle")).alias("shingle"), F.when(alone, F.col("node")).alias("node")).agg(
-            F.count(F.lit(1)).alias("own"), F.max("holders").alias("holders")
-        ),
-        "shingle_holders",
-    )
-    own = counted.filter("shingle is null").select("node", "own")
-    shared = counted.filter("shingle is not null").select("shingle", "holders")
-    may_link = (
-        nodes.join(own, "node", "left")
-        .withColumn("own", F.coalesce("own", F.lit(0)))
-        .withColumn("room", F.col("n") - fewest_shared(F.col("n"), percent) + 1 - F.col("own"))
+def _first_shingles(whole: DataFrame, percent: int) -> DataFrame:
+    """Nodes that may have a partner: node, n, own, and their first shared shingles in each order.
+
+    The `own` shingles that no other node has are the rarest. They come first in
+    every order but lead nowhere, so they only take up places.
+    """
+    each = whole.select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    order = [F.struct("holders", F.xxhash64("shingle", F.lit(i)).alias("by"), "shingle") for i in range(ORDERS)]
+    ranked = (
+        each.join(shared, "shingle")
+        .groupBy("node", "n")
+        .agg(F.count(F.lit(1)).alias("with_others"), *[F.sort_array(F.collect_list(by)).alias(f"order{i}") for i, by in enumerate(order)])
+        .withColumn("own", F.col("n") - F.col("with_others"))
+        .withColumn("room", (F.col("with_others") - fewest_shared(F.col("n"), percent) + 1).cast("int"))
         .filter("room > 0")
-        .select("node", "n", "room", "bound", F.explode("low").alias("shingle"))
-        .join(shared, "shingle", "left")
-        .filter("holders is not null or shingle >= bound")  # the others are the node's own
-    )
-    late = F.col("shingle") >= F.col("bound")  # in all orders behind the others, by hash
-    order = [F.when(late, F.col("shingle")).otherwise(F.xxhash64("shingle", F.lit(i))) for i in range(ORDERS)]
-    rarity = F.coalesce("holders", F.lit(2**62))
-    ranked = may_link.groupBy("node", "n", "room").agg(
-        *[F.sort_array(F.collect_list(F.struct(rarity.alias("rarity"), by.alias("by"), "shingle"))).alias(f"order{i}") for i, by in enumerate(order)]
     )
-    firsts = [F.transform(F.slice(f"order{i}", 1, F.col("room").cast("int")), lambda x: x["shingle"]).alias(f"first{i}") for i in range(ORDERS)]
-    return write_and_read(ranked.select("node", "n", *firsts), "first_shingles")
+    firsts = [F.transform(F.slice(f"order{i}", 1, F.col("room")), lambda x: x["shingle"]).alias(f"first{i}") for i in range(ORDERS)]
+    return write_and_read(ranked.select("node", "n", "own", *firsts), "first_shingles")
 
 
-def _linked(pairs: DataFrame, first: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two nodes can link, by their sizes and the shingles that only they have."""
+    n, own = F.col(f"{a}.n") + F.col(f"{b}.n"), F.col(f"{a}.own") + F.col(f"{b}.own")
+    sizes = 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
+    return sizes & ((100 + percent) * own <= (100 - percent) * n)
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns])
 
-    likely = pairs.join(side(first, "a"), "a").join(side(first, "b"), "b").filter(
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    )
+def _linked(pairs: DataFrame, first: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The pairs of x.node and y.node that share first shingles in every order, and whose sets are similar enough."""
+    pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    for name in "ab":
+        side = first.select(F.col("node").alias(name), *[F.col(f"first{i}").alias(f"first{i}_{name}") for i in range(1, ORDERS)])
+        pairs = pairs.join(side, name)
     for i in range(1, ORDERS):
-        likely = likely.filter(F.arrays_overlap(f"first{i}_a", f"first{i}_b"))
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    compared = likely.select("a", "b").join(side(whole, "a"), "a").join(side(whole, "b"), "b")
-    return compared.filter(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b")
+        pairs = pairs.filter(F.arrays_overlap(f"first{i}_a", f"first{i}_b"))
+    compared = pairs.select("a", "b")
+    for name in "ab":
+        compared = compared.join(whole.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}")), name)
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    return compared.filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -157,29 +162,33 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     nodes = sets.filter("n > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     classes = write_and_read(nodes, "set_classes")
     firsts = sets.join(classes.select("set_key", F.col("node").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
-    first = _candidates(firsts.withColumnRenamed("doc_id", "node"), percent)
+    whole = _whole_sets(docs, _suspects(firsts.withColumnRenamed("doc_id", "node"), percent), size)
+    first = _first_shingles(whole, percent)
 
-    entries = first.select("node", F.explode("first0").alias("shingle"))
+    about = F.struct("node", "n", "own").alias("x")
+    entries = first.select("node", F.explode("first0").alias("shingle"), about)
     crowd = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
     entries = write_and_read(entries.join(crowd, "shingle"), "shingle_entries")
     labels = write_and_read(entries.select("node").distinct().withColumn("label", F.col("node")), "labels")
-    whole = _whole_sets(docs, labels.select("node"), size)
 
     for turn in range(2):
-        # Every node meets one node for each shingle: the same one for most shingles of a group of copies.
+        # Every node meets one node for each shingle; in a group of copies, it is the same one for most shingles.
         now = entries.join(labels, "node")
-        hubs = now.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "label")).alias("hub"))
-        pairs = now.join(hubs, "shingle").filter("label <> hub.label").select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
-        labels = _merge(labels, _linked(pairs.distinct(), first, whole, percent))
-
-    # With up to three nodes, all pairs have met. Elsewhere, the nodes outside a shingle's largest component meet all others.
-    now = write_and_read(entries.filter("crowd > 3").join(labels, "node"), "shingle_entries")
+        by = F.col("x.own") / F.col("x.n") if turn == 0 else F.xxhash64("node")
+        hubs = now.groupBy("shingle").agg(F.min_by(F.struct("label", F.col("x").alias("y")), F.struct(by, "node")).alias("hub"))
+        pairs = now.join(hubs.select("shingle", "hub.*").withColumnRenamed("label", "hub_label"), "shingle")
+        pairs = pairs.filter((F.col("label") != F.col("hub_label")) & _may_link("x", "y", percent))
+        labels = _merge(labels, _linked(pairs, first, whole, percent))
+
+    # All pairs of two have met. Elsewhere, the nodes outside a shingle's largest component meet all others.
+    now = write_and_read(entries.filter("crowd > 2").join(labels, "node"), "shingle_entries")
     parts = now.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("nodes"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("nodes", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("parts"))
     outside = now.join(largest.filter("parts > 1"), "shingle").filter("label <> largest")
-    others = now.select("shingle", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    pairs = outside.join(others, "shingle").filter("label <> other_label").select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-    labels = _merge(labels, _linked(pairs.distinct(), first, whole, percent))
+    others = now.select("shingle", F.col("label").alias("other_label"), F.col("x").alias("y"))
+    apart = (F.col("label") != F.col("other_label")) & _may_link("x", "y", percent)
+    pairs = outside.join(others, (outside["shingle"] == others["shingle"]) & apart)
+    labels = _merge(labels, _linked(pairs, first, whole, percent))
 
     return (
         sets.join(classes, "set_key", "left")

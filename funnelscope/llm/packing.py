@@ -12,7 +12,9 @@ among the pieces of the same length.
 
 from __future__ import annotations
 
+import functools
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -24,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.places import numbered
+from funnelscope.llm.text import slices, tokenizer
 from funnelscope.plans.storage import write_and_read
 
-CACHED_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def _pair(free: np.ndarray, total: int) -> list[int]:
@@ -88,6 +91,36 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int
     return plan
 
 
+def _words(text: str) -> list[bytes]:
+    data = text.encode()
+    return (data if b"<|" in data else data.lower()).split()  # case matters in special tokens only
+
+
+@functools.lru_cache(maxsize=1)
+def word_ids(definition: str):
+    """A function that gives the ids of all words of some texts, as bytes by word.
+
+    The first words that a Python process meets, the frequent ones among them,
+    stay known. A mark at a word's end is encoded apart, as the tokenizer does,
+    so that fewer words differ.
+    """
+    encode, kept = tokenizer(definition).encode_batch_fast, {}
+
+    def ids_of(texts: list[list[bytes]]) -> dict[bytes, bytes]:
+        new = {word for words in texts for word in words if word not in kept}
+        parts = {word: core for word in new if (core := word.rstrip(b".,;:!?")) != word and core[-1:].isalnum()}
+        single = list((new - parts.keys()) | set(parts.values()) | {word[len(core) :] for word, core in parts.items()})
+        encoded = encode([word.decode() for word in single], add_special_tokens=False)
+        made = {word: array("I", e.ids).tobytes() for word, e in zip(single, encoded)}
+        made |= {word: made[core] + made[word[len(core) :]] for word, core in parts.items()}
+        if len(kept) < KEPT_WORDS:
+            kept.update(made)
+            return kept
+        return made | {word: kept[word] for words in texts for word in words if word in kept}
+
+    return ids_of
+
+
 def tokenize(
     docs: DataFrame, tokenizer_file: str, end: int, capacity: int, text: str = "text", keep: tuple[str, ...] = ("doc_id",), with_ids: bool = False
 ) -> DataFrame:
@@ -95,26 +128,20 @@ def tokenize(
 
     A document's ids are those of its text, then `end`. Documents over `capacity`
     are cut into pieces of that length; the last one may be shorter. The
-    tokenizer must drop white space, so that words can be encoded one by one.
+    tokenizer must drop white space and case and split letters from marks, so that
+    words can be encoded one by one.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     last = np.array([end], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encode, known = Tokenizer.from_str(definition.value).encode, {}
-
-        def ids_of(word: bytes) -> bytes:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            known[word] = ids = np.array(encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-            return ids
-
-        for batch in batches:
+        ids_of = word_ids(definition.value)
+        for batch in slices(batches):
             rows, found = [], []
-            for row, value in enumerate(batch.column("_text")):
-                ids = b"".join([known.get(word) or ids_of(word) for word in value.as_py().encode().split()]) + last
+            texts = [_words(value.as_py()) for value in batch.column("_text")]
+            known = ids_of(texts)
+            for row, words in enumerate(texts):
+                ids = b"".join([known[word] for word in words]) + last
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append(row)

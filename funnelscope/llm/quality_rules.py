@@ -90,27 +90,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words. A NULL text counts as empty."""
     body = F.coalesce(F.col(text), F.lit(""))
     worded = F.filter(F.split(body, "\n"), lambda line: F.length(F.trim(line, F.lit(SPACE_CHARS))) > 0)
-    counts = _bound(
-        words(body),
-        lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            repeated_words(w).alias("n_repeat_words"),
-        ),
-    )
-    return (
-        docs.withColumn("_counts", counts)
-        .withColumns(
-            {
-                "n_words": F.col("_counts.n_words"),
-                "word_chars": F.col("_counts.word_chars"),
-                "n_symbols": F.regexp_count(body, F.lit(f"[{SYMBOLS}]")).cast("long"),
-                "n_dup_lines": _bound(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-                "n_repeat_words": F.col("_counts.n_repeat_words"),
-            }
-        )
-        .drop("_counts")
-    )
+    counts = {
+        "n_words": lambda w: F.size(w),
+        "word_chars": lambda w: F.length(F.array_join(w, "")),
+        "n_symbols": lambda w: F.regexp_count(body, F.lit(f"[{SYMBOLS}]")),
+        "n_dup_lines": lambda w: _bound(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": repeated_words,
+    }
+    # As the rows of a one-row table per text, the counts are made once, also where a filter uses them several times.
+    row = F.transform(F.array(words(body)), lambda w: F.struct(*[count(w).cast("long").alias(c) for c, count in counts.items()]))
+    return docs.drop(*counts).select("*", F.inline(row))
 
 
 def base_failed() -> Column:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +42,21 @@ def hinted(side: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     row. A longer side stays unmarked, so that the join shuffles both sides.
     """
     return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
+
+
+@functools.lru_cache(maxsize=2)
+def tokenizer(definition: str):
+    """The tokenizer of a definition for the tokenizers library, made once per Python process.
+
+    It works on the task's own core; threads of its own would each keep memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that what a task makes of long texts stays small."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))

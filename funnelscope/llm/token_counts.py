@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.llm.text import utf8_bytes
+from funnelscope.llm.text import slices, tokenizer, utf8_bytes
 from funnelscope.plans.storage import write_and_read
 
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,9 +34,7 @@ class PreTokens:
     """Splits texts just as the tokenizer does; a special token inside a text is one pre-token."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = tokenizer(definition)
         self.special = {token["content"] for token in json.loads(definition)["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.find = regex.compile(PRE_TOKEN).findall
@@ -58,7 +56,7 @@ def _vocabulary(docs: DataFrame, text: str, definition) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, seen = PreTokens(definition.value), Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for value in batch.column(0):
                 seen.update(split(value.as_py()))
                 if len(seen) > FLUSH:
@@ -67,9 +65,9 @@ def _vocabulary(docs: DataFrame, text: str, definition) -> DataFrame:
         yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PreTokens(definition.value).tokenizer
-        for batch in batches:
-            found = tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)
+        encode = tokenizer(definition.value).encode_batch_fast
+        for batch in slices(batches):
+            found = encode(batch.column(0).to_pylist(), add_special_tokens=False)
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(map(len, found), pa.int64())], ["piece", "n", "n_tokens"])
 
     counts = docs.select(text).filter(F.col(text).isNotNull()).mapInArrow(pieces, "piece string, n long")
@@ -103,7 +101,7 @@ def count_tokens(
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = PreTokens(definition.value), common.value
-        for batch in batches:
+        for batch in slices(batches):
             totals, rare = [], []
             for value in batch.column("_text"):
                 total, others = 0, []
