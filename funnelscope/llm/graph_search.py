@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from funnelscope.plans.storage import write_and_read
 
-LINKS = 24  # of a node in each layer
+LINKS = 32  # of a node in each layer
 CANDIDATES = 64  # looked at when a node is linked
-BEAM = 96  # best finds that a search keeps open
+BEAM = 160  # best finds that a search keeps open
 SHARD_ROWS = 16_384
 QUERY_BLOCK = 2_048
 NONE = -1
