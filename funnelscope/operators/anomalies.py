@@ -99,20 +99,20 @@ def traffic_collapse_flags(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Threshol
 
 
 def _message(rule, week, channel, value, threshold):
-    pct = F.coalesce(F.concat(fixed(value * 100, 1), F.lit("%")), F.lit("an undefined share"))
+    signed, size = [F.coalesce(F.concat(fixed(v * 100, 1), F.lit("%")), F.lit("an undefined share")) for v in (value, F.abs(value))]
     return (
         F.when(rule == "revenue_drop",
-               F.concat(F.lit("Revenue fell "), pct, F.lit(" week over week in the week of "),
+               F.concat(F.lit("Revenue fell "), size, F.lit(" week over week in the week of "),
                         F.date_format(week, "yyyy-MM-dd"), F.lit(".")))
         .when(rule == "cvr_drop",
-              F.concat(F.lit("Conversion fell "), pct, F.lit(" week over week in the week of "),
+              F.concat(F.lit("Conversion fell "), size, F.lit(" week over week in the week of "),
                        F.date_format(week, "yyyy-MM-dd"), F.lit(".")))
         .when(rule == "roas_floor",
               F.concat(F.lit("Blended ROAS was "), fixed(value, 2),
                        F.lit("x in the week of "), F.date_format(week, "yyyy-MM-dd"),
                        F.lit(", below the "), fixed(threshold, 1), F.lit("x floor.")))
         .when(rule == "traffic_collapse",
-              F.concat(channel, F.lit(" traffic changed "), pct,
+              F.concat(channel, F.lit(" traffic changed "), signed,
                        F.lit(" from its first to its last week.")))
         .otherwise(F.lit("No anomaly rule fired over the period."))
     )
@@ -153,8 +153,8 @@ def anomalies(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DEFAULTS
 
 # One recommended action per rule, in the team's own wording.
 ACTIONS = {
-    "revenue_drop": "Audit the top revenue channels for that week and pause the weakest creative.",
-    "cvr_drop": "Check landing-page speed and checkout friction before adding spend.",
+    "revenue_drop": "See which of the largest channels lost revenue that week, and stop their ads that sell least.",
+    "cvr_drop": "Find the step where more visitors than usual left, and mend it before buying more traffic.",
     "roas_floor": "Cap spend on the weak paid channels until return on ad spend recovers.",
     "traffic_collapse": "Pause that channel's paid spend and move the budget to stronger channels.",
 }

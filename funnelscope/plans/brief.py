@@ -42,7 +42,7 @@ def executive_brief(df: DataFrame, keys: Keys = DEFAULT_KEYS, t: Thresholds = DE
         F.col("funnel_leak").isNotNull(),
         F.concat(F.lit(" The biggest loss is at "), F.col("funnel_leak.step"),
                  F.coalesce(F.concat(F.lit(", where "), fixed(F.col("funnel_leak.drop_pct"), 1),
-                                     F.lit("% of visitors drop out")), F.lit("")), F.lit(".")),
+                                     F.lit("% of those who reached the stage before leave")), F.lit("")), F.lit(".")),
     ).otherwise(F.lit(""))
     watch = F.when(
         F.size(flags) > 0,

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from funnelscope.functions.exprs import (
     fixed, grouped_whole, half_even, money_label, paid_ratio, pct, ratio, sum_long, sum_money,
@@ -24,7 +23,7 @@ from funnelscope.operators.aggregates import (
 from funnelscope.operators.anomalies import FLAG_COLUMNS, traffic_collapse_flags, weekly_rule_flags
 from funnelscope.operators.budget import budget_reallocation
 from funnelscope.operators.trends import revenue_series, roas_series
-from funnelscope.plans.storage import Scratch, write_and_read
+from funnelscope.plans.storage import Scratch, has_files, write_and_read
 from funnelscope.settings import ALL_CLEAR, DEFAULT_KEYS, DEFAULTS, RULE_ORDER, STAGE_NAMES, STAGES, Thresholds
 
 NOTES = (
@@ -200,10 +199,8 @@ def refresh_reports(spark: SparkSession, feed: DataFrame, state_dir: str, t: Thr
     """
     state = state_dir.rstrip("/")
     if since is None:
-        try:
+        if has_files(spark, f"{state}/mark"):
             since = spark.read.parquet(f"{state}/mark").agg(F.max("since")).first()[0]
-        except AnalysisException:
-            since = None
     marks = feed.groupBy("funnel_id").agg(F.max("loaded_at").alias("max_loaded_at"))
     changed = marks if since is None else marks.filter(F.col("max_loaded_at") > F.lit(since))
     changed = changed.checkpoint(eager=True)

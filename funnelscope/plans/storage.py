@@ -53,6 +53,13 @@ def write_and_read(df: DataFrame, name: str, scratch: Scratch | None = None) ->
     return spark.read.parquet(path)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to `path`. Any other trouble with the folder raises an error."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
 class Scratch:
     """A scope for intermediate tables: folders written inside it are removed at its end.
 
@@ -74,8 +81,3 @@ class Scratch:
             p = jvm.org.apache.hadoop.fs.Path(path)
             p.getFileSystem(conf).delete(p, True)
         self.made.clear()
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` reliably in the checkpoint folder and continue from there."""
-    return df.checkpoint(eager=True)

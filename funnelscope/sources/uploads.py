@@ -22,7 +22,8 @@ from funnelscope.settings import UPLOAD_COLUMNS
 
 # One CSV field after its separating comma: a double-quoted field (doubled quotes
 # inside) or a run of non-commas. Lines get a leading comma so no match is empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep no state to return to, so a field may be of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 BYTE_ORDER_MARK = "﻿"
 
 

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelscope.functions.exprs import ratio, sum_long, sum_money
 from funnelscope.operators.anomalies import FLAG_COLUMNS, roas_floor_flags, wow_drop_flags
+from funnelscope.plans.storage import has_files
 from funnelscope.settings import DEFAULTS, Thresholds
 from funnelscope.sources.tables import FEED_SCHEMA
 
@@ -69,26 +70,26 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("funnel_id"), F.lit(buckets)).cast("int")
 
 
-def _latest_versions(spark: SparkSession, out_dir: str, only_buckets: list[int] | None = None) -> DataFrame:
+def _latest_versions(spark: SparkSession, out_dir: str, only_buckets: list[int] | None = None,
+                     before: int | None = None) -> DataFrame:
     """Newest (funnel, week) totals: the latest snapshot plus the versions written after it.
 
     Versions and snapshots are partitioned by funnel bucket; `only_buckets`
-    limits the read to those partitions.
+    limits the read to those partitions, and `before` to snapshots of earlier
+    batches, so that a repeated batch does not read the snapshot it replaces.
     """
-    from pyspark.sql.utils import AnalysisException
 
     def pruned(df: DataFrame) -> DataFrame:
         return df if only_buckets is None else df.filter(F.col("bucket").isin(only_buckets))
 
-    try:
+    versions = spark.createDataFrame([], VERSION_SCHEMA)
+    if has_files(spark, _versions(out_dir)):
         versions = pruned(spark.read.schema(VERSION_SCHEMA).parquet(_versions(out_dir)))
-    except AnalysisException:  # nothing has arrived yet
-        versions = spark.createDataFrame([], VERSION_SCHEMA)
-    try:
+    last = None
+    if has_files(spark, _snapshots(out_dir)):
         snaps = spark.read.schema(VERSION_SCHEMA).parquet(_snapshots(out_dir))
+        snaps = snaps if before is None else snaps.filter(F.col("batch") < before)
         last = snaps.agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        last = None
     if last is not None:
         base = pruned(snaps.filter(F.col("batch") == last))
         versions = base.unionByName(versions.filter(F.col("batch") > last))
@@ -150,7 +151,7 @@ def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str
         _write_version(batch, _versions(out_dir), batch_id, "bucket")
         if compact_every and batch_id % compact_every == compact_every - 1:
             # Snapshot the current totals so later reads skip the older versions.
-            _write_version(_latest_versions(spark, out_dir), _snapshots(out_dir), batch_id, "bucket")
+            _write_version(_latest_versions(spark, out_dir, before=batch_id), _snapshots(out_dir), batch_id, "bucket")
         if with_alerts:
             touched = batch.select("funnel_id").distinct()
             # At most `buckets` values: the partitions this batch's funnels live in.
@@ -165,12 +166,9 @@ def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str
 
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerts in force: for each funnel, the alert set of the newest batch that touched it."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        a = spark.read.parquet(_alerts_path(out_dir))
-    except AnalysisException:  # no micro-batch has changed any total yet
+    if not has_files(spark, _alerts_path(out_dir)):  # no micro-batch has changed any total yet
         return spark.createDataFrame([], ALERT_SCHEMA)
+    a = spark.read.parquet(_alerts_path(out_dir))
     newest = a.groupBy("funnel_id").agg(F.max("batch").alias("batch"))
     live = a.join(newest, ["funnel_id", "batch"], "left_semi").filter(F.col("rule").isNotNull())
     return live.select("funnel_id", *FLAG_COLUMNS)
