@@ -29,7 +29,7 @@ from funnelscope.llm.places import numbered
 from funnelscope.llm.text import slices, tokenizer
 from funnelscope.plans.storage import write_and_read
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 
 
 def _pair(free: np.ndarray, total: int) -> list[int]:
@@ -104,19 +104,22 @@ def word_ids(definition: str):
     stay known. A mark at a word's end is encoded apart, as the tokenizer does,
     so that fewer words differ.
     """
-    encode, kept = tokenizer(definition).encode_batch_fast, {}
+    encode, known, passing = tokenizer(definition).encode_batch_fast, {}, []
 
     def ids_of(texts: list[list[bytes]]) -> dict[bytes, bytes]:
-        new = {word for words in texts for word in words if word not in kept}
+        for word in passing:
+            known.pop(word, None)
+        passing.clear()
+        new = {word for words in texts for word in words if word not in known}
         parts = {word: core for word in new if (core := word.rstrip(b".,;:!?")) != word and core[-1:].isalnum()}
-        single = list((new - parts.keys()) | set(parts.values()) | {word[len(core) :] for word, core in parts.items()})
+        single = (new - parts.keys()) | set(parts.values()) | {word[len(core) :] for word, core in parts.items()}
+        single = [word for word in single if word not in known]
         encoded = encode([word.decode() for word in single], add_special_tokens=False)
-        made = {word: array("I", e.ids).tobytes() for word, e in zip(single, encoded)}
-        made |= {word: made[core] + made[word[len(core) :]] for word, core in parts.items()}
-        if len(kept) < KEPT_WORDS:
-            kept.update(made)
-            return kept
-        return made | {word: kept[word] for words in texts for word in words if word in kept}
+        if len(known) >= KEPT_WORDS:
+            passing.extend([*single, *parts])
+        known.update((word, array("I", e.ids).tobytes()) for word, e in zip(single, encoded))
+        known.update((word, known[core] + known[word[len(core) :]]) for word, core in parts.items())
+        return known
 
     return ids_of
 
