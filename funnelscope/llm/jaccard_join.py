@@ -38,6 +38,7 @@ from funnelscope.plans.storage import write_and_read
 
 ORDERS = 3
 SHINGLES = "array<long>"
+PARITY_WORDS = 4  # of 64 bits each
 
 
 def shingle_hashes(text: str, size: int) -> np.ndarray:
@@ -51,6 +52,16 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
     return np.unique(np.array([hashed(b" ".join(run)) >> 1 for run in runs], dtype=np.int64))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each value of a hash of 8 bits, whether an odd number of the shingles has it, as bits of four numbers.
+
+    A shingle that only one of two sets has changes one bit. So the sets differ by at
+    least as many shingles as their parities differ by bits.
+    """
+    odd = np.bincount(shingles & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def fewest_shared(n: Column, percent: int) -> Column:
     """How many of its `n` shingles a set shares at least with one that it links with."""
     return F.ceil(n * percent / 100).cast("long")
@@ -91,15 +102,16 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [shingle_hashes(text.as_py() or "", size) for text in batch.column("text")]
-            yield pa.record_batch([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            made = [pa.array(x, pa.list_(pa.int64())) for x in (found, list(map(parities, found)))]
+            yield pa.record_batch([batch.column("node"), *made], ["node", "shingles", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.col("doc_id").alias("node"), "text").join(hinted(wanted), "node")
-    return write_and_read(rows.mapInArrow(sets, f"node {kind}, shingles {SHINGLES}"), "whole_sets")
+    return write_and_read(rows.mapInArrow(sets, f"node {kind}, shingles {SHINGLES}, parity array<long>"), "whole_sets")
 
 
 def _first_shingles(whole: DataFrame, percent: int) -> DataFrame:
-    """Nodes that may have a partner: node, n, own, and their first shared shingles in each order.
+    """Nodes that may have a partner: node, n, own, parity, and their first shared shingles in each order.
 
     The `own` shingles that no other node has are the rarest. They come first in
     every order but lead nowhere, so they only take up places.
@@ -116,14 +128,16 @@ def _first_shingles(whole: DataFrame, percent: int) -> DataFrame:
         .filter("room > 0")
     )
     firsts = [F.transform(F.slice(f"order{i}", 1, F.col("room")), lambda x: x["shingle"]).alias(f"first{i}") for i in range(ORDERS)]
-    return write_and_read(ranked.select("node", "n", "own", *firsts), "first_shingles")
+    found = ranked.select("node", "n", "own", *firsts).join(whole.select("node", "parity"), "node")
+    return write_and_read(found, "first_shingles")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two nodes can link, by their sizes and the shingles that only they have."""
+    """Whether two nodes can link, by their sizes and by the fewest shingles that only one of them can have."""
     n, own = F.col(f"{a}.n") + F.col(f"{b}.n"), F.col(f"{a}.own") + F.col(f"{b}.own")
     sizes = 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
-    return sizes & ((100 + percent) * own <= (100 - percent) * n)
+    bits = [F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_WORDS)]
+    return sizes & ((100 + percent) * F.greatest(own, sum(bits[1:], bits[0])) <= (100 - percent) * n)
 
 
 def _linked(pairs: DataFrame, first: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
@@ -165,7 +179,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     whole = _whole_sets(docs, _suspects(firsts.withColumnRenamed("doc_id", "node"), percent), size)
     first = _first_shingles(whole, percent)
 
-    about = F.struct("node", "n", "own").alias("x")
+    about = F.struct("node", "n", "own", "parity").alias("x")
     entries = first.select("node", F.explode("first0").alias("shingle"), about)
     crowd = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
     entries = write_and_read(entries.join(crowd, "shingle"), "shingle_entries")
