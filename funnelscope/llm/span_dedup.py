@@ -7,10 +7,8 @@ sentences are removed everywhere else.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # A sentence ends after its full stop, question or exclamation mark and one space, or after its line.
 SENTENCE_END = r"(?<=[.!?] )|(?<=\n)"
@@ -51,13 +49,19 @@ def _runs(docs: DataFrame, run: int, least_words: int) -> DataFrame:
     ).drop("words")
 
 
-@F.pandas_udf(StringType())
-def _without(parts: pd.Series, spans: pd.Series) -> pd.Series:
-    def rest(text_sentences, removed) -> str:
-        gone = {i for span in removed for i in range(span["at"], span["at"] + span["length"])}
-        return "".join(s for i, s in enumerate(text_sentences) if i not in gone)
+def _without(text: Column, spans: Column) -> Column:
+    """The text without the sentences of the spans: what lies between removed sentences, put together."""
+    gone = F.array_sort(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))))
 
-    return pd.Series([None if r is None else rest(s, r) for s, r in zip(parts, spans)], dtype=object)
+    def rest(x: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), x["gone"], F.array(F.size(x["parts"])))
+        between = lambda e: F.transform(
+            F.sequence(F.lit(0), F.size(e) - 2), lambda i: F.slice(x["parts"], F.get(e, i) + 2, F.get(e, i + 1) - F.get(e, i) - 1)
+        )
+        return F.array_join(F.flatten(F.get(F.transform(F.array(edges), between), F.lit(0))), "")
+
+    # An array of one element gives its value a name, so that it is made once per text.
+    return F.get(F.transform(F.array(F.struct(sentences(text).alias("parts"), gone.alias("gone"))), rest), F.lit(0))
 
 
 def remove_repeated_spans(docs: DataFrame, run: int = 2, least_words: int = 12) -> DataFrame:
@@ -81,7 +85,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_words: int = 12)
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
     left = docs.drop("n_removed").join(removed, same, "left")
-    changed = _without(F.when(F.col("_spans").isNotNull(), sentences(F.col("text"))), "_spans")
+    changed = F.when(F.col("_spans").isNotNull(), _without(F.col("text"), F.col("_spans")))
     return left.withColumns(
         {"text": F.coalesce(changed, "text"), "n_removed": F.when(F.col("_spans").isNull(), 0).otherwise(F.size("_spans"))}
     ).drop("_doc_id", "_text_key", "_spans")
