@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.exprs import fixed, ratio
@@ -160,11 +160,15 @@ ACTIONS = {
 }
 
 
+def action_for(rule: Column) -> Column:
+    """The recommended action for a rule code."""
+    return F.create_map(*[F.lit(x) for pair in ACTIONS.items() for x in pair])[rule]
+
+
 def anomaly_actions(flags: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
     """One action per flag of `anomalies`, repeats kept, none for all_clear."""
-    action = F.create_map(*[x for r, a in ACTIONS.items() for x in (F.lit(r), F.lit(a))])
     return flags.filter(F.col("rule") != ALL_CLEAR).select(
-        *keys, "seq", "rule", "week", action[F.col("rule")].alias("action")
+        *keys, "seq", "rule", "week", action_for(F.col("rule")).alias("action")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from funnelscope.operators.aggregates import totals
 from funnelscope.settings import DEFAULTS, MEASURES, STAGES
 
 
@@ -51,6 +52,26 @@ def merge_deliveries(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return untouched.unionByName(current_rows(redo))
 
 
+def upload_differences(uploaded: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per funnel and week, what the uploaded rows add up to minus what the feed does.
+
+    Only funnels with uploaded rows are compared. Sources date a week by its
+    Sunday, Monday or a day within it, so every date stands for its Sunday to
+    Saturday week, named by the Monday. NULL measures and missing sides are 0.
+    """
+    monday = F.date_add("week", F.lit(2) - F.dayofweek("week"))
+    theirs = feed.join(uploaded.select("funnel_id").distinct(), "funnel_id", "left_semi")
+    sides = [
+        rows.select("funnel_id", monday.alias("week"), F.lit(name).alias("_side"), *[(F.col(m) * sign).alias(m) for m in MEASURES])
+        for rows, name, sign in ((uploaded, "upload", 1), (theirs, "feed", -1))
+    ]
+    per_side = totals(sides[0].unionByName(sides[1]), ["funnel_id", "week", "_side"])
+    return per_side.groupBy("funnel_id", "week").agg(
+        F.when(F.count(F.lit(1)) == 2, F.lit("both")).otherwise(F.max("_side")).alias("side"),
+        *[F.sum(m).cast(per_side.schema[m].dataType).alias(f"{m}_diff") for m in MEASURES],
+    )
+
+
 def quality_profile(feed: DataFrame, t=DEFAULTS) -> DataFrame:
     """Per funnel, counts of repeats, restatements, NULLs, negatives, rising stages, empty and late rows.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import aggregates as agg
 from funnelscope.operators import anomalies as anom
-from funnelscope.operators import budget, insights, rows, trends
+from funnelscope.operators import budget, campaigns, drivers, health, insights, rows, trends
 from funnelscope.operators import feed as feed_ops
 from funnelscope.operators import validation as val
 from funnelscope.plans import brief, loading, report, storage
@@ -27,6 +27,18 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.funnel_feed(spark, data_dir)
 
 
+def _cells(feed: DataFrame, keys: tuple[str, ...] = FEED_KEYS) -> DataFrame:
+    """A feed reduced to one row per week, channel and paid flag, and written.
+
+    Jobs that look at a feed from several sides start here, so that they read it once.
+    """
+    return storage.write_and_read(agg.cell_totals(feed, keys), "feed_cells")
+
+
+def _current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cells(feed_ops.current_rows(_feed(spark, data_dir)))
+
+
 # Row-level projections and filters.
 
 def row_stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,15 +160,15 @@ def channel_traffic_collapse_all(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anom.anomalies(_feed(spark, data_dir), FEED_KEYS)
+    return anom.anomalies(_cells(_feed(spark, data_dir)), FEED_KEYS)
 
 
 def anomaly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anom.anomaly_actions(anom.anomalies(_feed(spark, data_dir), FEED_KEYS), FEED_KEYS)
+    return anom.anomaly_actions(anom.anomalies(_cells(_feed(spark, data_dir)), FEED_KEYS), FEED_KEYS)
 
 
 def fleet_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = _feed(spark, data_dir)
+    feed = _cells(_feed(spark, data_dir), ("account_id", "funnel_id"))
     owners = feed.select("funnel_id", "account_id").distinct()
     return anom.fleet_anomaly_summary(anom.anomalies(feed, FEED_KEYS), owners)
 
@@ -184,11 +196,11 @@ def biggest_decliner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def underinvested_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.underinvested_channel(_feed(spark, data_dir), FEED_KEYS, DEFAULTS.slice_weeks)
+    return insights.underinvested_channel(_cells(_feed(spark, data_dir)), FEED_KEYS, DEFAULTS.slice_weeks)
 
 
 def period_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.period_snapshot(_feed(spark, data_dir), FEED_KEYS, DEFAULTS.slice_weeks)
+    return insights.period_snapshot(_cells(_feed(spark, data_dir)), FEED_KEYS, DEFAULTS.slice_weeks)
 
 
 # Budget.
@@ -342,11 +354,46 @@ def funnel_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return loading.exported_row_counts(spark, out_dir)
 
 
-def growth_brief_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short executive brief per funnel, written from its fact sheet."""
-    return brief.executive_brief(_feed(spark, data_dir), FEED_KEYS)
+def growth_brief_narrative(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A short executive brief per funnel over the feed as delivered."""
+    out_dir = out_dir or storage.new_output_dir(spark, "growth_brief_narrative")
+    return brief.write_briefs(_feed(spark, data_dir), out_dir).select("funnel_id", "brief")
+
+
+def executive_brief(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flags, actions, budget moves and a written brief per funnel, over the resolved feed."""
+    out_dir = out_dir or storage.new_output_dir(spark, "executive_brief")
+    return brief.write_briefs(feed_ops.current_rows(_feed(spark, data_dir)), out_dir)
 
 
 def resolved_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals over the resolved feed, so restated and retried deliveries count once."""
     return trends.weekly_totals(feed_ops.current_rows(_feed(spark, data_dir)), FEED_KEYS)
+
+
+# Reviews of the resolved feed with the tables around it.
+
+def account_funnel_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    cells = _current_cells(spark, data_dir)
+    return health.account_funnel_health(cells, tables.funnels(spark, data_dir), tables.accounts(spark, data_dir))
+
+
+def upload_vs_feed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly differences between each funnel's newest valid upload and the resolved feed."""
+    return feed_ops.upload_differences(funnel_table_load(spark, data_dir), feed_ops.current_rows(_feed(spark, data_dir)))
+
+
+def revenue_drop_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.revenue_drop_drivers(_current_cells(spark, data_dir))
+
+
+def marginal_roas_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.marginal_roas_check(_current_cells(spark, data_dir))
+
+
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.campaign_performance(tables.ad_weeks(spark, data_dir))
+
+
+def creative_pause_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.creative_pause_list(_current_cells(spark, data_dir), tables.ad_weeks(spark, data_dir))

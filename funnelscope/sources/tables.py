@@ -41,6 +41,11 @@ def funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "funnels")
 
 
+def ad_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly figures per ad, as the ad platforms attribute them."""
+    return read_table(spark, data_dir, "ad_weeks")
+
+
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded CSV files: one row per file with its header line."""
     return read_table(spark, data_dir, "uploads")

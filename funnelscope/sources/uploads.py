@@ -93,25 +93,29 @@ def upload_shape(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def read_upload_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files on storage as (uploads, upload_lines), one upload per file.
-
-    Each file becomes one upload (its path as file_name, its first line as
-    header, an id hashed from the path) and one line row per later line with
-    its line number, so files go through the same scan and validation as
-    uploaded files. A file is read whole by one task, as uploaded files are
-    small; many files are read in parallel.
+def read_upload_files(spark: SparkSession, path: str, funnel_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of CSV files as (uploads, upload_lines), one upload per file.
+
+    Subfolders named funnel_id=, upload_id= and uploaded_at= (a time, or
+    microseconds since 1970) tell a file's funnel, id and upload time. Where
+    they are missing, the funnel is the argument, the id a hash of the path
+    and the time that of the file's last change. A file is read whole by one
+    task, as uploaded files are small; many files are read in parallel.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text"))
+    files = spark.read.text(path, wholetext=True)
+    given = dict(files.dtypes)
+    time = F.col("_metadata.file_modification_time")
+    if "uploaded_at" in given:
+        time = F.timestamp_micros("uploaded_at") if given["uploaded_at"] in ("int", "bigint") else F.col("uploaded_at").cast("timestamp")
     pieces = files.select(
-        F.xxhash64("file_name").alias("upload_id"), "file_name", F.split(F.col("text"), "\n").alias("p"))
-    split = pieces.select("upload_id", "file_name", F.size("p").alias("_n"), F.posexplode("p").alias("pos", "line"))
+        (F.col("upload_id").cast("bigint") if "upload_id" in given else F.xxhash64("_metadata.file_path")).alias("upload_id"),
+        (F.col("funnel_id") if "funnel_id" in given else F.lit(funnel_id)).cast("bigint").alias("funnel_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        time.alias("uploaded_at"),
+        F.split(F.col("value"), "\n").alias("p"),
+    )
+    uploads = pieces.select("upload_id", "funnel_id", "file_name", F.col("p")[0].alias("header"), "uploaded_at")
     # A final newline leaves one empty piece after the last line; it is not a line.
-    split = split.filter(~((F.col("line") == "") & (F.col("pos") == F.col("_n") - 1)))
-    uploads = split.filter(F.col("pos") == 0).select(
-        "upload_id", F.lit(None).cast("bigint").alias("funnel_id"), "file_name",
-        F.col("line").alias("header"), F.current_timestamp().alias("uploaded_at"))
-    lines = split.filter(F.col("pos") > 0).select(
-        "upload_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    return uploads, lines
+    lines = pieces.select("upload_id", F.size("p").alias("_n"), F.posexplode("p").alias("pos", "line")).filter(
+        (F.col("pos") > 0) & ~((F.col("line") == "") & (F.col("pos") == F.col("_n") - 1)))
+    return uploads, lines.select("upload_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -145,10 +145,10 @@ def test_stream_upload_validation_judges_each_upload(spark):
     u, ln = make_upload(spark, [(1, 7, HEADER, golden_lines(), T), (2, 7, HEADER, bad, T)])
     work = tempfile.mkdtemp(prefix="ustream-")
     _land(u.filter("upload_id = 1"), f"{work}/land", "a")
-    upload_stream.start_upload_validation(upload_stream.upload_stream(spark, f"{work}/land"), ln,
+    upload_stream.start_upload_validation(upload_stream.upload_stream(spark, f"{work}/land"), lambda: ln,
                                           f"{work}/out", f"{work}/ckpt").awaitTermination()
     _land(u.filter("upload_id = 2"), f"{work}/land", "b")
-    upload_stream.start_upload_validation(upload_stream.upload_stream(spark, f"{work}/land"), ln,
+    upload_stream.start_upload_validation(upload_stream.upload_stream(spark, f"{work}/land"), lambda: ln,
                                           f"{work}/out", f"{work}/ckpt").awaitTermination()
     v = upload_stream.published_verdicts(spark, f"{work}/out").collect()
     assert [(r.upload_id, r.rule, r.column_name, r.bad_count) for r in v] == [(2, "non_numeric", "visitors", 1)]

@@ -252,7 +252,7 @@ def test_brief_mentions_leak_and_first_move(golden):
     from funnelscope.plans.brief import executive_brief
 
     text = executive_brief(golden).first().brief
-    assert "$52,500" in text and "Product Views → Add to Cart" in text and "from Social to Newsletter" in text
+    assert "$52,500" in text and "Product Views to Add to Cart" in text and "from Social to Newsletter" in text
 
 
 def test_scratch_removes_only_its_intermediates(spark, golden):

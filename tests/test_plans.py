@@ -14,7 +14,7 @@ PLAN_JOBS = [
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_")
     and name not in {"funnel_report_json", "current_funnel_report", "incremental_report_refresh",
-                     "funnel_table_load", "upload_report_run", "funnel_csv_export", "growth_brief_narrative"}
+                     "funnel_table_load", "upload_report_run", "funnel_csv_export", "growth_brief_narrative", "executive_brief"}
 ]
 PYTHON_ALLOWED = {"channel_label_variants"}
 
