@@ -5,8 +5,10 @@ followed by the second. If the corpus has the two words together only once, so
 that the document itself may be the only source, the word scores its own share
 of all words, times a discount. A document's score is the mean of the logarithms.
 
-Words outside the vocabulary, a set number of the most frequent words, count as one
-word. So word counts fit into memory everywhere, and a pair of words is one number.
+Every word counts by itself. The most frequent words, a set number of them, go to
+every task as a table with their counts, and a pair of them is one number. All other
+words are known by a hash; their counts are joined by a shuffle, for just those
+places where a score needs them. So the table's size changes the speed, not the scores.
 Pairs are counted per document first. Pairs that a noticeable share of all
 documents have, of which there can only be so many, are counted by partial sums and
 scored where the text is read. All others are dealt out by their hash, so that
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +34,21 @@ from funnelscope.plans.storage import write_and_read
 FLUSH = 500_000
 ID_BITS = 24
 COMMON_SHARE = 0.005  # of the documents; pairs above it are scored without a shuffle
+LONGEST = 64  # bytes; longer words are held as a digest
+HASHED = -(1 << 63)  # this bit marks the hash of a rare word, or of a pair with one
+MIX = np.int64(0x1E3779B97F4A7C15)
+
+
+def _words(text: str | None) -> list[bytes]:
+    """Words are lower-cased in A-Z and separated by the space and the controls 9 to 13."""
+    words = (text or "").encode().lower().split()
+    if words and len(max(words, key=len)) > LONGEST:
+        return [word if len(word) <= LONGEST else xxhash.xxh3_128_digest(word) for word in words]
+    return words
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """word and n; words are lower-cased in A-Z and separated by the space and the controls 9 to 13."""
+    """word and n."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -44,7 +58,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
         for batch in slices(batches):
             for text in batch.column(0):
-                seen.update((text.as_py() or "").encode().lower().split())
+                seen.update(_words(text.as_py()))
                 if len(seen) > FLUSH:
                     yield out()
                     seen = Counter()
@@ -54,13 +68,12 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame, size: int) -> dict[bytes, int]:
-    """At most `size` of the most frequent words of up to 64 bytes, with their counts."""
-    short = counts.filter(F.octet_length("word") <= 64)
+    """At most `size` of the most frequent words, with their counts."""
     level = F.floor(F.log2("n") * 8)
-    levels = short.groupBy(level.alias("level")).count()  # eight for each power of two
+    levels = counts.groupBy(level.alias("level")).count()  # eight for each power of two
     so_far = F.sum("count").over(Window.orderBy(F.desc("level")))
     least = levels.withColumn("so_far", so_far).filter(F.col("so_far") <= size).agg(F.min("level")).first()[0]
-    return {} if least is None else {bytes(r["word"]): r["n"] for r in short.filter(level >= least).collect()}
+    return {} if least is None else {bytes(r["word"]): r["n"] for r in counts.filter(level >= least).collect()}
 
 
 class WordPairs:
@@ -69,19 +82,31 @@ class WordPairs:
     def __init__(self, ids: dict[bytes, int]):
         self.find = ids.get
 
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's word ids (0: outside the vocabulary), its distinct pairs and their frequencies."""
-        words = np.array([self.find(word, 0) for word in (text or "").encode().lower().split()], dtype=np.int64)
-        return words, *np.unique((words[:-1] << ID_BITS) | words[1:], return_counts=True)
+    def words(self, text: str | None) -> np.ndarray:
+        """The text's word ids; a rare word has its hash, which is negative."""
+        find, hashed = self.find, xxhash.xxh64_intdigest
+        return np.array([find(word) or hashed(word, 42) | HASHED for word in _words(text)], dtype=np.int64)
+
+    def frequent(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of frequent words and how often the text has each."""
+        first, second = words[:-1], words[1:]
+        return np.unique(((first << ID_BITS) | second)[(first > 0) & (second > 0)], return_counts=True)
+
+    def rare(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs with a rare word, how often the text has each, and both words of each."""
+        at = np.flatnonzero((words[:-1] < 0) | (words[1:] < 0))
+        first, second = words[at], words[at + 1]
+        pairs, where, times = np.unique((first * MIX + second) | HASHED, return_index=True, return_counts=True)
+        return pairs, times, first[where], second[where]
 
 
 def _common_pairs(docs: DataFrame, ids) -> dict[int, int]:
-    """Pairs that many documents have, with their number of occurrences in the corpus."""
+    """Pairs of frequent words that many documents have, with their number of occurrences in the corpus."""
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordPairs(ids.value)
         for batch in slices(batches, 2_000):
-            pairs, holders = np.unique(np.concatenate([split(text.as_py())[1] for text in batch.column(0)]), return_counts=True)
+            pairs, holders = np.unique(np.concatenate([split.frequent(split.words(text.as_py()))[0] for text in batch.column(0)]), return_counts=True)
             often = holders >= max(2, COMMON_SHARE * batch.num_rows)
             yield pa.record_batch([pa.array(pairs[often]), pa.array(holders[often], pa.int64())], ["pair", "n"])
 
@@ -96,7 +121,7 @@ def _common_pairs(docs: DataFrame, ids) -> dict[int, int]:
         split, totals = WordPairs(ids.value), np.zeros(len(common), dtype=np.int64)
         for batch in slices(batches):
             for text in batch.column(0):
-                _, pairs, times = split(text.as_py())
+                pairs, times = split.frequent(split.words(text.as_py()))
                 at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
                 is_common = common[at] == pairs
                 totals[at[is_common]] += times[is_common]
@@ -110,15 +135,16 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
 
     NULL, empty and blank texts have 0 words and a NULL score. The first word of a
     text scores its share of all words. Repeated rows are scored one by one, and
-    each adds to the counts.
+    each adds to the counts. `vocabulary_size` is the number of words that every
+    task holds in memory; scores don't depend on it.
     """
     context = docs.sparkSession.sparkContext
     counts = write_and_read(_word_counts(docs), "word_counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     known = _vocabulary(counts, vocabulary_size)
     ids = context.broadcast({word: i for i, word in enumerate(known, 1)})
-    # Logarithms of word counts by id; 0 stands for all words outside the vocabulary.
-    logs = context.broadcast(np.log(np.array([max(1, total - sum(known.values())), *known.values()], dtype=np.float64)))
+    # Logarithms of word counts by id; 0 stands for rare words, whose counts are joined later.
+    logs = context.broadcast(np.log(np.array([1, *known.values()], dtype=np.float64)))
     of_total, cost = math.log(total or 1), math.log(discount)
     common = context.broadcast(tuple(np.array(sorted(_common_pairs(docs, ids).items()), dtype=np.int64).reshape(-1, 2).T))
 
@@ -126,47 +152,68 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
         return cost + logs.value[pair & ((1 << ID_BITS) - 1)] - of_total
 
     def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's score as if the corpus had its less common pairs once, and those pairs."""
+        """Each document's score as if the corpus had its less common pairs once, without pairs that have a rare word; and all those pairs."""
         split, log, (pairs, totals) = WordPairs(ids.value), logs.value, common.value
         for batch in slices(batches):
             rows = []
-            for text in batch.column("text"):
-                words, found, times = split(text.as_py())
-                sum_ = float(log[words[0]] - of_total) if len(words) else 0.0
+            for text, row in zip(batch.column("text"), batch.column("row")):
+                words = split.words(text.as_py())
+                found, times = split.frequent(words)
+                sum_ = float(log[words[0]] - of_total) if len(words) and words[0] > 0 else 0.0
                 if len(pairs) and len(found):
                     at = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
                     hit = pairs[at] == found
                     sum_ += float((times[hit] * (np.log(totals[at[hit]]) - log[found[hit] >> ID_BITS])).sum())
                     found, times = found[~hit], times[~hit]
                 sum_ += float((times * backed_off(found)).sum())
-                rows.append((len(words), sum_, found, times))
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = (pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                first = second = words[:0]
+                if len(words) and words.min() < 0:
+                    mixed, often, first, second = split.rare(words)
+                    if words[0] < 0:  # scores like the second word of a pair that only this row has
+                        sum_ -= cost
+                        mixed, often, first, second = (np.append(x, y) for x, y in ((mixed, ~row.as_py()), (often, 1), (first, 0), (second, words[0])))
+                    found, times = np.append(mixed, found), np.append(often, times)
+                rows.append((len(words), sum_, found, times, first, second))
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = (pa.int64(), pa.float64(), *[pa.list_(pa.int64())] * 4)
             made = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("row"), *made], ["doc_id", "row", "n_words", "sum", "pair", "times"])
+            names = ["doc_id", "row", "n_words", "sum", "pair", "times", "first", "second"]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("row"), *made], names)
 
     @F.pandas_udf("double")
-    def gain(pair: pd.Series, n: pd.Series) -> pd.Series:
-        """What a pair scores more if the corpus has it `n` times."""
-        pair = pair.to_numpy()
-        return pd.Series(np.log(n.to_numpy()) - logs.value[pair >> ID_BITS] - backed_off(pair))
+    def gain(pair: pd.Series, n: pd.Series, word: pd.Series) -> pd.Series:
+        """What a pair adds to the score if the corpus has it `n` times; `word` is the one whose count it takes, 0 in pairs of frequent words."""
+        pair, word, log_n = np.maximum(pair.to_numpy(), 0), word.to_numpy(), np.log(np.maximum(n.to_numpy(), 1))
+        log, again = logs.value[np.maximum(word, 0)], n.to_numpy() > 1
+        frequent = np.where(again, log_n - logs.value[pair >> ID_BITS] - backed_off(pair), 0.0)
+        return pd.Series(np.where(word == 0, frequent, np.where(again, log_n - log, cost + log - of_total)))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     started = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
-        partly, f"doc_id {kind}, row long, n_words long, sum double, pair array<long>, times array<long>"
+        partly, f"doc_id {kind}, row long, n_words long, sum double, pair array<long>, times array<long>, first array<long>, second array<long>"
     )
-    dealt = started.select("*", F.posexplode_outer(F.arrays_zip("pair", "times")).alias("at", "other"))
+    # Pairs with a rare word come first, so the shorter lists of words belong to them.
+    dealt = started.select("*", F.posexplode_outer(F.arrays_zip("pair", "times", "first", "second")).alias("at", "other"))
     first = F.coalesce(F.col("at") == 0, F.lit(True))  # what holds for the document is sent once
     dealt = dealt.select(
         "row",
         F.coalesce("other.pair", -F.col("row") - 1).alias("pair"),  # not NULL, which would be one key for many documents
         F.coalesce("other.times", F.lit(0)).alias("times"),
+        F.col("other.first").alias("first"),
+        F.col("other.second").alias("second"),
         *[F.when(first, F.col(c)).alias(c) for c in ("doc_id", "n_words", "sum")],
     )
     n = F.sum("times").over(Window.partitionBy("pair"))
-    counted = dealt.withColumn("n", n).filter("n > 1 or n_words is not null")
-    more = F.when(F.col("n") > 1, F.col("times") * gain(F.greatest("pair", F.lit(0)), F.greatest("n", F.lit(1)))).otherwise(0.0)
-    scored = counted.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), (F.sum("sum") + F.sum(more)).alias("sum")
+    word = F.coalesce(F.when(F.col("n") > 1, F.col("first")).otherwise(F.col("second")), F.lit(0))
+    counted = dealt.withColumn("n", n).withColumn("word", word).filter("n > 1 or n_words is not null or word <> 0")
+    more = F.col("times") * gain("pair", "n", "word")
+    # Both parts have the same columns, so that the pairs are dealt out once for both.
+    columns = ["row", "doc_id", "n_words", "sum"]
+    frequent = counted.filter("word >= 0").select(*columns, more.alias("more"))
+    word_logs = counts.filter("n > 1").select(F.xxhash64("word").bitwiseOR(F.lit(HASHED)).alias("word"), F.log("n").alias("log"))
+    of_word = F.col("times") * F.coalesce("log", F.lit(0.0)) * F.when(F.col("n") > 1, -1).otherwise(1)
+    rare = counted.filter("word < 0").join(word_logs, "word", "left").select(*columns, (more + of_word).alias("more"))
+    scored = frequent.unionAll(rare).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), (F.coalesce(F.sum("sum"), F.lit(0.0)) + F.sum("more")).alias("sum")
     )
     return scored.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score"))

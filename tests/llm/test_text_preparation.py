@@ -155,6 +155,22 @@ def test_corpus_scores_match_plain_counts(docs, empty):
     assert backoff_scores.score(empty).count() == 0
 
 
+def test_scores_do_not_depend_on_the_words_held_in_memory(spark, docs):
+    long = "x" * 70
+    # Made-up words: unseen, repeated, and too long for the table.
+    odd = spark.createDataFrame([(100, f"{long} w1 {long} w1 rare"), (101, f"rare {long}y rare {long}y zq"), (102, "zq1 zq2 zq3")], "doc_id long, text string")
+    rows = docs.select("doc_id", "text").union(odd)
+    words = {r.doc_id: (r.text or "").encode().lower().split() for r in rows.collect()}
+    one, two = Counter(w for ws in words.values() for w in ws), Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
+    total = sum(one.values())
+    for size in (0, 150, 200_000):
+        got = {r.doc_id: r.score for r in backoff_scores.score(rows, vocabulary_size=size).collect()}
+        assert got.keys() == words.keys()
+        for i, w in words.items():
+            pairs = [two[p] / one[p[0]] if two[p] > 1 else 0.4 * one[p[1]] / total for p in zip(w, w[1:])]
+            assert not w and got[i] is None or math.isclose(got[i], (math.log(one[w[0]] / total) + sum(map(math.log, pairs))) / len(w))
+
+
 def test_graph_finds_most_neighbours(spark):
     vectors = RANDOM.normal(size=(3000, 16)) * RANDOM.uniform(0.5, 2, (3000, 1))
     vectors[100:400] = vectors[100]
