@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the tokens of all documents their places in sequences of 4096."""
+    """Pack the token ids of all documents into sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenize(docs, tokenizer, end=1, capacity=4096), 4096)
+    return packing.pack(packing.tokenize(docs, tokenizer, end=1, capacity=4096, with_ids=True), 4096)
 
 
 STAGES = [
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns each piece with its sequence and offset."""
+    """All stages over the documents of a folder; returns each piece with its token ids, sequence and offset."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(*COLUMNS)
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), name.replace(" ", "_"))

@@ -130,6 +130,13 @@ def test_packing_keeps_every_token(docs, empty):
     assert make(empty).count() == 0
 
 
+def test_pipeline_returns_token_ids(spark, docs):
+    import corpus_pipeline
+
+    got = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert got and all(len(r.ids) == 4 * r.length for r in got)
+
+
 def test_token_counts_equal_the_tokenizer(docs, empty):
     from tokenizers import Tokenizer
 
