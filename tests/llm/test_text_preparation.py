@@ -93,6 +93,19 @@ def test_repeated_spans_stay_once(spark, empty):
     assert span_dedup.remove_repeated_spans(empty).count() == 0
 
 
+def test_repeated_passages_go_whatever_their_sentences(spark):
+    some = lambda n: RANDOM.choice(10**6, n)
+    passages = {  # made-up words, without marks, in one-word sentences, in one-word lines
+        "plain": " ".join(f"a{i}" for i in some(60)), "marks": " ".join(f"b{i}." for i in some(60)), "lines": "\n".join(f"c{i}" for i in some(60))}
+    own = lambda: " ".join(f"d{i}" for i in some(30))
+    rows = [(10 * k + i, f"{own()} {p} {own()}") for k, p in enumerate(passages.values()) for i in range(2)]
+    got = {r.doc_id: r.text for r in span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages.values()):
+        before, after = dict(rows)[10 * k + 1].split(), got[10 * k + 1].split()
+        assert got[10 * k] == dict(rows)[10 * k]
+        assert len(set(passage.split()) & set(after)) <= 30 and set(before) - set(passage.split()) <= set(after)
+
+
 def test_mix_meets_its_targets(docs, empty):
     got = mixing.draws(docs.filter("doc_id <> 9")).collect()  # without the one that is most of its source
     for source in ("a", "b", None):
