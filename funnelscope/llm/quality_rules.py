@@ -3,12 +3,16 @@
 Each rule rejects documents in which a measure (symbols, repeated lines or
 repeated phrases per word, word length) is above a cutoff. The cutoffs are
 chosen per stratum (by default a language) from a fixed list, on labelled
-documents: a cutoff may be used only if an exact binomial test shows that it
-rejects less than an allowed share of the good documents of its stratum. The
-significance level is divided by the number of all tests made (Bonferroni), and
-the allowed share by the number of rules, so that with probability
-`1 - significance` no stratum loses more than `false_rejection` of its good
-documents. Where labels are too few to show that, the rule is not applied.
+documents. All rules are tested together, in steps of a fixed order from loose to
+strict: a step may be used only if an exact binomial test shows that its cutoffs
+and all looser ones together reject less than an allowed share of the good
+documents of the stratum. As each step rejects all that the one before it does,
+testing ends at the first that fails, and the significance level needn't be
+divided by the number of steps. The steps are also tried without each one of the
+rules, at a small part of the level, so that a rule which doesn't suit a language
+doesn't stop the others. With probability `1 - significance` no stratum loses
+more than `false_rejection` of its good documents. Where labels are too few to
+show that, no rule is applied.
 """
 
 from __future__ import annotations
@@ -22,11 +26,12 @@ from funnelscope.llm.text import SPACE_CHARS, hinted, words
 from funnelscope.plans.storage import write_and_read
 
 SYMBOLS = "#*$%&|<>"
+ALL_RULES = 0.8  # of the significance level goes to the steps with all rules, the rest to those without one
 
 
 @dataclass(frozen=True)
 class Risk:
-    """What calibration may cost and which cutoffs it tries, from strict to loose."""
+    """What calibration may cost and which cutoffs it tries."""
 
     false_rejection: float = 0.02
     significance: float = 0.05
@@ -137,13 +142,19 @@ def at_most(k: Column, n: Column, rate: float) -> Column:
     return F.when(k > n * rate, 1.0).otherwise(total)
 
 
+def _steps(cutoffs: dict[str, tuple[float, ...]]) -> list[tuple[str, float]]:
+    """Rules and cutoffs in the order of their tests: the loosest of every rule, then the next ones."""
+    levels = [(level, rule, cutoff) for rule, values in cutoffs.items() for level, cutoff in enumerate(sorted(values, reverse=True))]
+    return [(rule, cutoff) for _, rule, cutoff in sorted(levels, key=lambda x: x[0])]
+
+
 def calibrate(docs: DataFrame, labels: DataFrame, risk: Risk = Risk(), stratum: str = "lang") -> DataFrame:
     """Cutoff per stratum and rule: stratum, then one column per rule, NULL where no cutoff is shown to be safe.
 
     `labels` has doc_id and quality (1 for a good document). A document with
-    contradicting labels counts as good. Of the safe cutoffs, the one with the
-    most bad less good documents rejected is chosen, then the loosest. A rule
-    that rejects no more bad than good documents is not applied.
+    contradicting labels counts as good. Of the safe steps, the one with the
+    most bad less good documents rejected is chosen, then the loosest. A cutoff
+    that alone rejects no more bad than good documents is not applied.
     """
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     judged = (
@@ -152,9 +163,13 @@ def calibrate(docs: DataFrame, labels: DataFrame, risk: Risk = Risk(), stratum:
         .withColumns(_measures())
     )
     good = F.col("quality") > 0
-    tests = [(rule, cutoff) for rule, cutoffs in risk.cutoffs.items() for cutoff in cutoffs]
+    steps = _steps(risk.cutoffs)
+    above = [(F.col("without") != rule) & (F.col(rule) > cutoff) for rule, cutoff in steps]
+    first = F.coalesce(*[F.when(rejects, at) for at, rejects in enumerate(above)], F.lit(len(steps)))
     counts = (
-        judged.groupBy("stratum")
+        judged.withColumn("without", F.explode(F.array(*map(F.lit, ["", *risk.cutoffs]))))
+        .withColumn("first", first)
+        .groupBy("stratum", "without")
         .agg(
             F.count_if(good).alias("n_good"),
             F.array(
@@ -162,26 +177,25 @@ def calibrate(docs: DataFrame, labels: DataFrame, risk: Risk = Risk(), stratum:
                     F.struct(
                         F.lit(rule).alias("rule"),
                         F.lit(cutoff).alias("cutoff"),
-                        F.count_if(good & (F.col(rule) > cutoff)).alias("good_lost"),
-                        F.count_if(~good & (F.col(rule) > cutoff)).alias("bad_found"),
+                        F.count_if(good & (F.col("first") <= at)).alias("good_lost"),
+                        F.count_if(~good & (F.col("first") <= at)).alias("bad_found"),
+                        (F.count_if(~good & above[at]) > F.count_if(good & above[at])).alias("useful"),
                     )
-                    for rule, cutoff in tests
+                    for at, (rule, cutoff) in enumerate(steps)
                 ]
             ).alias("tests"),
         )
     )
     counts = write_and_read(counts, "label_counts")
-    n_tests = max(1, counts.count()) * len(tests)
-    safe = counts.select("stratum", "n_good", F.explode("tests").alias("t")).filter(
-        (at_most(F.col("t.good_lost"), F.col("n_good"), risk.false_rejection / len(risk.cutoffs)) <= risk.significance / n_tests)
-        & (F.col("t.bad_found") > F.col("t.good_lost"))
-    )
-    return safe.groupBy("stratum").agg(
-        *[
-            F.max(F.when(F.col("t.rule") == rule, F.struct(F.col("t.bad_found") - F.col("t.good_lost"), F.col("t.cutoff"))))["cutoff"].alias(f"{rule}_cutoff")
-            for rule in risk.cutoffs
-        ]
+    level = risk.significance / max(1, counts.select("stratum").distinct().count())
+    level = F.when(F.col("without") == "", level * ALL_RULES).otherwise(level * (1 - ALL_RULES) / len(risk.cutoffs))
+    safe = counts.select("stratum", "n_good", "without", "tests", F.posexplode("tests").alias("at", "t")).filter(
+        (at_most(F.col("t.good_lost"), F.col("n_good"), risk.false_rejection) <= level) & (F.col("t.bad_found") > F.col("t.good_lost"))
     )
+    used = F.filter(F.slice("tests", F.lit(1), F.col("at") + 1), lambda t: t["useful"])
+    best = safe.groupBy("stratum").agg(F.max_by(used, F.struct(F.col("t.bad_found") - F.col("t.good_lost"), -F.col("at"), F.col("without") == "")).alias("used"))
+    cutoff = lambda rule: F.array_min(F.transform(F.filter("used", lambda t: t["rule"] == rule), lambda t: t["cutoff"]))
+    return best.select("stratum", *[cutoff(rule).alias(f"{rule}_cutoff") for rule in risk.cutoffs])
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: Risk = Risk(), stratum: str = "lang") -> DataFrame:

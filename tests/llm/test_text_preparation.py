@@ -70,6 +70,17 @@ def test_quality_counts_and_safe_cutoffs(spark, docs, empty):
     assert math.isclose(value, sum(math.comb(300, i) * 0.02**i * 0.98 ** (300 - i) for i in range(3)))
 
 
+def test_few_hundred_labels_are_enough_for_a_cutoff(spark):
+    # Made-up texts: bad ones are full of symbols; in "long", all words exceed every cutoff for their length.
+    text = lambda i, more, bad: " ".join(f"{'#' * bad}{more}{i}w{k}" for k in range(60))
+    rows = [(1000 * s + i, text(i, more, i >= 300), lang, int(i < 300)) for s, (lang, more) in enumerate({"short": "", "long": "x" * 30}.items()) for i in range(320)]
+    rows += [(5000 + i, text(i, "", i >= 50), "few", int(i < 50)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    # At this level, 282 good labels are enough even where one rule has to be left out.
+    got = quality_rules.judge(docs.drop("quality"), docs.select("doc_id", "quality"), quality_rules.Risk(significance=0.2)).join(docs.select("doc_id", "quality"), "doc_id").collect()
+    assert all(r.kept == (r.quality == 1 or r.lang == "few") for r in got)
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     got = {r.doc_id: r for r in jaccard_join.near_copies(docs, size=3, percent=80).collect()}
     sets = {i: set(jaccard_join.shingle_hashes(t or "", 3).tolist()) for i, t in enumerate(TEXTS)}
