@@ -58,14 +58,14 @@ def fill(missing: float, documents: list[tuple[int, int]]) -> list[int]:
     return taken
 
 
-def cut_closely(rows: DataFrame, wanted: dict) -> dict:
+def cut_closely(rows: DataFrame, wanted: dict, steps: int = 3) -> dict:
     """`cut_places`, then single rows from beyond each cut to fill what is missing: (cut, their ids) by key.
 
     `rows` also has an id. Of the rows beyond a cut, one of each power of two in
     size is offered, so a key is short of its sum by little more than its
     smallest rows, even where the row at the cut is a large one.
     """
-    cuts = cut_places(rows, wanted)
+    cuts = cut_places(rows, wanted, steps)
     kind = rows.schema["key"].dataType.simpleString()
     gaps = rows.sparkSession.createDataFrame([(k, *v) for k, v in cuts.items()], f"at_key {kind}, cut double, missing double")
     offers = (

@@ -19,6 +19,7 @@ from funnelscope.llm.text import unit_interval, utf8_bytes
 from funnelscope.plans.storage import write_and_read
 
 LEVELS = float(1 << 20)  # different values along a dimension; documents of one value are told apart by a hash
+STEPS = 4  # of a cut, each by 2^10: two find the value, two more the place among its documents
 
 
 def shards_for(total_bytes: int, target_bytes: int) -> int:
@@ -73,7 +74,7 @@ def shard(
         along = rows.join(F.broadcast(chosen), "shard").select(
             F.col("shard").alias("key"), F.get("_places", "_dimension").alias("place"), "size", F.col("_key").alias("id")
         )
-        cuts = cut_closely(along, {first: nodes[first]["bytes"] * (open_[first] // 2) / open_[first] for first in widest})
+        cuts = cut_closely(along, {first: nodes[first]["bytes"] * (open_[first] // 2) / open_[first] for first in widest}, STEPS)
         halves = docs.sparkSession.createDataFrame(
             [(first, d, *cuts[first], open_[first] // 2) for first, d in widest.items()],
             "shard int, _dimension int, _cut double, _moved array<long>, _half int",

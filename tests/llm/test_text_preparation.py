@@ -137,6 +137,12 @@ def test_shards_have_near_equal_bytes(docs, empty):
     assert tree_shards.shard(empty, 4).count() == 0
 
 
+def test_shards_of_one_source_are_as_equal(spark):
+    same = spark.range(40_000).selectExpr("id as doc_id", "lpad(id, 92, 'x') as text", "'a' as source", "'en' as lang")
+    sizes = [r.bytes for r in tree_shards.shard(same, 2).groupBy("shard").agg({"size": "sum"}).toDF("shard", "bytes").collect()]
+    assert len(sizes) == 2 and abs(sizes[0] - sizes[1]) <= 4 * 100
+
+
 def test_packing_keeps_every_token(docs, empty):
     from tokenizers import Tokenizer
 
