@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.llm import (
     backoff_scores,
+    cosine_links,
     graph_search,
     jaccard_join,
     mixing,
@@ -88,6 +89,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
 
 
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of others with a cosine of at least 0.9, and its group."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return cosine_links.near_vectors(vectors, 0.9)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of three-word shingles and its group of texts that are 90 % alike."""
     return jaccard_join.near_copies(table(spark, data_dir, "documents"), size=3, percent=90)
