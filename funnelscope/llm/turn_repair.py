@@ -41,7 +41,6 @@ LEGAL = [1, 6, 9]  # neighbouring roles, the first one times 4: system and user,
 FORCED = 8  # added to a turn's kind if it must go; a kind is the role (by initial: s 0, u 1, a 2, others 3), plus 4 if truncated
 BLOCK_BITS = 12  # of a turn's number within its partition: 4096 turns a block
 NODES_AT_ONCE = 1 << 17
-UNITS = "array<struct<place: long, kind: int, copies: long>>"
 STEPS = "array<struct<place: long, role: string>>"
 
 
@@ -316,7 +315,9 @@ def repair(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     steps = plan.select("conv_id", "block", F.posexplode("steps").alias("step", "turn"))
     steps = steps.select("conv_id", (F.shiftleft("block", 16) + F.col("step")).alias("position"), "turn.*")
     texts = rows.select("place", F.col("role").alias("old_role"), "text")
-    kept = steps.join(texts, "place", "left").select("conv_id", "position", F.coalesce("role", "old_role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    kept = steps.join(texts, "place", "left").select(
+        "conv_id", "position", F.coalesce("role", "old_role").alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
     return counts.join(edits, "conv_id"), kept
 
 
