@@ -350,8 +350,7 @@ def upload_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 def funnel_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV file per funnel and return the data lines written per funnel."""
     out_dir = out_dir or storage.new_output_dir(spark, "funnel_csv_export")
-    loading.export_funnel_csv(_feed(spark, data_dir), out_dir)
-    return loading.exported_row_counts(spark, out_dir)
+    return loading.export_funnel_csv(_feed(spark, data_dir), out_dir)
 
 
 def growth_brief_narrative(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

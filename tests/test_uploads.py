@@ -167,8 +167,7 @@ def test_csv_export_round_trip(spark):
     rows.append(rows[0][:3] + (' Promo, "Spring" ',) + rows[0][4:9] + (None, Decimal("1.5")) + rows[0][11:])
     feed = feed_df(spark, rows)
     out = tempfile.mkdtemp(prefix="export-")
-    loading.export_funnel_csv(feed, out)
-    counts = loading.exported_row_counts(spark, out).collect()
+    counts = loading.export_funnel_csv(feed, out).collect()
     assert [(r.funnel_id, r.rows_written) for r in counts] == [(1, 20)]
     import glob
 
