@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.llm import jaccard_join, mixing, packing, quality_rules, span_dedup
-from funnelscope.plans.storage import write_and_read
+from funnelscope.llm.text import n_words
+from funnelscope.plans.storage import Scratch, write_and_read
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -33,7 +34,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    cut = span_dedup.remove_repeated_spans(docs).filter("n_removed = 0 or length(trim(text)) > 0")
+    cut = span_dedup.remove_repeated_spans(docs).filter((F.col("n_removed") == 0) | (n_words(F.col("text")) > 0))
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
@@ -45,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenize(docs, tokenizer, end=1, capacity=4096, with_ids=True), 4096)
+    return packing.pack(packing.tokenize(docs, tokenizer, end=1, capacity=4096, id_bytes=2), 4096)
 
 
 STAGES = [
@@ -58,8 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns each piece with its token ids, sequence and offset."""
+    """All stages over the documents of a folder; returns each piece with its token ids, sequence and offset.
+
+    What a stage writes on its way is removed once its result is written, and each result once the next one is.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(*COLUMNS)
+    done = None
     for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        result = Scratch(spark)
+        with Scratch(spark, everything=True):
+            docs = write_and_read(stage(spark, docs, sf_dir), name.replace(" ", "_"), result)
+        if done is not None:
+            done.remove()
+        done = result
     return docs

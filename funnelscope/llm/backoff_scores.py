@@ -33,7 +33,7 @@ from funnelscope.plans.storage import write_and_read
 
 FLUSH = 500_000
 ID_BITS = 24
-COMMON_SHARE = 0.005  # of the documents; pairs above it are scored without a shuffle
+COMMON_SHARE = 0.001  # of the documents; pairs above it are scored without a shuffle
 LONGEST = 64  # bytes; longer words are held as a digest
 HASHED = -(1 << 63)  # this bit marks the hash of a rare word, or of a pair with one
 MIX = np.int64(0x1E3779B97F4A7C15)
@@ -105,7 +105,7 @@ def _common_pairs(docs: DataFrame, ids) -> dict[int, int]:
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordPairs(ids.value)
-        for batch in slices(batches, 2_000):
+        for batch in slices(batches, 10_000):
             pairs, holders = np.unique(np.concatenate([split.frequent(split.words(text.as_py()))[0] for text in batch.column(0)]), return_counts=True)
             often = holders >= max(2, COMMON_SHARE * batch.num_rows)
             yield pa.record_batch([pa.array(pairs[often]), pa.array(holders[often], pa.int64())], ["pair", "n"])

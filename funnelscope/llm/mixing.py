@@ -127,10 +127,14 @@ def draws(docs: DataFrame, mix: Mix = Mix(), source: str = "source", text: str =
 
 
 def mixed(docs: DataFrame, mix: Mix = Mix(), source: str = "source", text: str = "text") -> DataFrame:
-    """The mix itself: each document as often as it is drawn, one partition or more per shard, in random order."""
-    out = draws(docs, mix, source, text).withColumn("_shard", F.explode("_shards"))
-    return (
-        out.repartition(mix.shards, "_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(F.lit(mix.seed), F.monotonically_increasing_id()))
-        .select(*docs.columns)
-    )
+    """The mix itself: each document as often as it is drawn, shard by shard and in random order within partitions.
+
+    A shard is spread over several partitions by a hash of its documents, so that all tasks take part. The
+    same documents and seed give the same order, but for rows that agree in doc_id and text.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.col(source).alias("source"), F.col(text).alias("text"))
+    out = draws(rows, mix).select("row", "doc_id", "text", F.posexplode("_shards").alias("use", "shard"))
+    parts = 1 + 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // mix.shards
+    order = F.xxhash64(F.lit(mix.seed), "doc_id", "text", "use")
+    out = out.select("row", "shard", order.alias("order"), F.pmod(F.xxhash64("order"), F.lit(parts)).alias("part"))
+    return out.repartition("shard", "part").sortWithinPartitions("shard", "order").select("row.*")

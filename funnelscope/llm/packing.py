@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.places import numbered
-from funnelscope.llm.text import slices, tokenizer
+from funnelscope.llm.text import hinted, slices, tokenizer
 from funnelscope.plans.storage import write_and_read
 
 KEPT_WORDS = 600_000
@@ -125,10 +125,12 @@ def word_ids(definition: str):
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_file: str, end: int, capacity: int, text: str = "text", keep: tuple[str, ...] = ("doc_id",), with_ids: bool = False
+    docs: DataFrame, tokenizer_file: str, end: int, capacity: int, text: str = "text", keep: tuple[str, ...] = ("doc_id",), id_bytes: int = 0
 ) -> DataFrame:
     """The pieces of every document: `keep` columns, piece, start, length, ids_crc32 and, if wanted, ids.
 
+    `ids` holds the token ids as unsigned little-endian numbers of `id_bytes` bytes
+    each: 2 for vocabularies of up to 65,536 tokens, else 4; 0 leaves them out.
     A document's ids are those of its text, then `end`. Documents over `capacity`
     are cut into pieces of that length; the last one may be shorter. The
     tokenizer must drop white space and case and split letters from marks, so that
@@ -137,6 +139,12 @@ def tokenize(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     last = np.array([end], dtype="<u4").tobytes()
 
+    def stored(part: bytes) -> bytes | None:
+        ids = np.frombuffer(part, "<u4")
+        if id_bytes == 2 and ids.max() >= 1 << 16:
+            raise ValueError("This vocabulary needs 4 bytes for each token id")
+        return ids.astype(f"<u{id_bytes}").tobytes() if id_bytes else None
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(definition.value)
         for batch in slices(batches):
@@ -148,7 +156,7 @@ def tokenize(
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append(row)
-                    found.append((piece, start // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+                    found.append((piece, start // 4, len(part) // 4, zlib.crc32(part), stored(part)))
             columns = list(zip(*found)) or [[]] * 5
             kept = batch.drop_columns(["_text"]).take(pa.array(rows, pa.int64()))
             made = [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
@@ -157,7 +165,7 @@ def tokenize(
     rows = docs.select(*keep, F.coalesce(text, F.lit("")).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
     out = rows.mapInArrow(pieces, schema + ", piece int, start long, length long, ids_crc32 long, ids binary")
-    return out if with_ids else out.drop("ids")
+    return out if id_bytes else out.drop("ids")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -165,8 +173,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Each sequence is filled from offset 0 without gaps. Pieces that are alike in
     every column still get places of their own. An empty table gives an empty result.
+    Token ids are read again at the end, so that no sort or numbering moves them.
     """
-    pieces = write_and_read(pieces, "pieces")
+    whole = pieces = write_and_read(pieces.withColumn("_row", F.monotonically_increasing_id()) if "ids" in pieces.columns else pieces, "pieces")
+    pieces = pieces.drop("ids")
     plan = plan_sequences({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
     slots, next_free, sequence = [], Counter(), 0
     for lengths, times in plan:
@@ -185,10 +195,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         at = np.searchsorted((lengths << 48) + numbers, (length.to_numpy() << 48) + number.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[at] + number.to_numpy() - numbers[at], "offset": offsets[at]})
 
-    order = F.xxhash64(*[c for c in pieces.columns if c != "ids"])
-    return (
+    order = F.xxhash64(*pieces.drop("_row").columns)
+    placed = (
         numbered(pieces, ["length"], order, "_number")
         .withColumn("_place", place("length", "_number"))
         .withColumns({"sequence_id": F.col("_place.sequence_id"), "offset": F.col("_place.offset")})
         .drop("_number", "_place")
     )
+    if "ids" not in whole.columns:
+        return placed
+    places_of_rows = write_and_read(placed.select("_row", "sequence_id", "offset"), "piece_places")
+    return whole.join(hinted(places_of_rows), "_row").drop("_row")

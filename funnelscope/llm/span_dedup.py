@@ -4,7 +4,8 @@ Texts are cut after sentences and lines, and long sentences also inside, at word
 with the smallest hash among their neighbours. So a passage is cut at the same
 words wherever it stands. Every run of pieces that just reaches a least number of
 words is hashed. A run that occurs more than once in the corpus stays where it
-occurs first, by doc_id and position, and is removed everywhere else.
+occurs first, by doc_id and position. Everywhere else it is removed, if it and
+other repeated runs beside it make up a whole passage and not just a stock phrase.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.llm.text import slices
@@ -102,16 +103,28 @@ def _without(text: Column, spans: Column) -> Column:
     return _bound(F.struct(split_words(text).alias("parts"), gone.alias("gone")), rest)
 
 
-def remove_repeated_spans(docs: DataFrame, least_words: int = 12) -> DataFrame:
+def _passages(runs: DataFrame, least_passage: int) -> DataFrame:
+    """Runs of a document that overlap or follow each other, put together, if they have `least_passage` words or more."""
+    runs = runs.groupBy("_doc_id", "_text_key", "at").agg(F.max(F.col("at") + F.col("length")).alias("end"))
+    in_order = Window.partitionBy("_doc_id", "_text_key").orderBy("at")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = runs.withColumn("apart", F.coalesce(F.col("at") > before, F.lit(True)).cast("int"))
+    joined = apart.withColumn("passage", F.sum("apart").over(in_order)).groupBy("_doc_id", "_text_key", "passage")
+    found = joined.agg(F.min("at").alias("at"), (F.max("end") - F.min("at")).alias("length")).filter(F.col("length") >= least_passage)
+    return found.groupBy("_doc_id", "_text_key").agg(F.collect_list(F.struct("at", "length")).alias("_spans"))
+
+
+def remove_repeated_spans(docs: DataFrame, least_words: int = 12, least_passage: int = 25) -> DataFrame:
     """`docs` with repeated passages removed from all texts but the first, and n_removed.
 
-    `n_removed` is the number of repeated runs that a text lost. Case and the
-    space between words don't matter. Every repeat of 50 words or more is found,
-    wherever it begins and ends; about a dozen words may stay at either end of it if it
-    begins or ends inside a sentence. Repeats of under `least_words` words are left, since short
-    phrases recur by chance. Repeats within a text are removed, too. A text may
-    become empty; its row stays. NULL and empty texts stay as they are. Rows that
-    agree in doc_id and text are one document, and keep the same passages.
+    `n_removed` is the number of passages that a text lost. Case and the space
+    between words don't matter. Every repeat of 50 words or more is found,
+    wherever it begins and ends; about a dozen words may stay at either end of it if
+    it begins or ends inside a sentence. So passages of which `least_passage` words
+    are known to be repeated go, and shorter ones stay, since stock phrases recur in
+    texts that have nothing else in common. Repeats within a text are removed, too.
+    A text may become empty; its row stays. NULL and empty texts stay as they are.
+    Rows that agree in doc_id and text are one document, and keep the same passages.
     A column of `docs` called n_removed is replaced.
     """
     spans = write_and_read(_runs(docs, least_words), "passages")
@@ -121,12 +134,8 @@ def remove_repeated_spans(docs: DataFrame, least_words: int = 12) -> DataFrame:
     repeated = write_and_read(spans.join(again, "span"), "repeated_passages")
     # Written, so that the joins read plain tables and can divide a passage that very many documents have.
     first = write_and_read(repeated.groupBy("span").agg(F.min(place).alias("first")), "first_places")
-    removed = (
-        repeated.join(first, "span")
-        .filter(~place.eqNullSafe(F.col("first")))
-        .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"))
-        .agg(F.collect_set(F.struct("at", "length")).alias("_spans"))
-    )
+    later = repeated.join(first, "span").filter(~place.eqNullSafe(F.col("first")))
+    removed = _passages(later.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "at", "length"), least_passage)
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
     left = docs.drop("n_removed").join(removed, same, "left")
     changed = F.when(F.col("_spans").isNotNull(), _without(F.col("text"), F.col("_spans")))

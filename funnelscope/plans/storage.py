@@ -48,7 +48,7 @@ def write_and_read(df: DataFrame, name: str, scratch: Scratch | None = None) ->
     spark = df.sparkSession
     path = new_output_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    if scratch is not None:
+    if scratch := scratch or (_open[-1] if _open else None):
         scratch.made.append(path)
     return spark.read.parquet(path)
 
@@ -60,21 +60,34 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
+_open: list[Scratch] = []  # scopes that take in every table written
+
+
 class Scratch:
     """A scope for intermediate tables: folders written inside it are removed at its end.
 
     Only folders this process created in the scope are removed. Use it around a
-    job whose result has been written elsewhere before the scope ends.
+    job whose result has been written elsewhere before the scope ends. With
+    `everything`, it takes in all tables that are written in the scope without
+    naming another one.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, everything: bool = False):
         self.spark = spark
+        self.everything = everything
         self.made: list[str] = []
 
     def __enter__(self) -> Scratch:
+        if self.everything:
+            _open.append(self)
         return self
 
     def __exit__(self, *exc) -> None:
+        if self.everything:
+            _open.remove(self)
+        self.remove()
+
+    def remove(self) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.made:

@@ -98,9 +98,12 @@ def test_near_copies_match_all_pairs(docs, empty):
 def test_repeated_spans_stay_once(spark, empty):
     shared = "The first shared sentence has a few words. The second shared sentence has some more."
     rows = [(1, f"Start. {shared} End."), (2, f"Other. {shared} Rest."), (3, None), (4, "Alone."), (1, f"Start. {shared} End.")]
-    got = span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = span_dedup.remove_repeated_spans(table, least_passage=12).collect()
     assert sorted((r.doc_id, r.text or "") for r in got) == sorted(
         [(1, rows[0][1]), (1, rows[0][1]), (2, "Other. Rest."), (3, ""), (4, "Alone.")])
+    kept = span_dedup.remove_repeated_spans(table).collect()  # 15 shared words are a stock phrase
+    assert sorted((r.doc_id, r.text or "", r.n_removed) for r in kept) == sorted((i, t or "", 0) for i, t in rows)
     assert span_dedup.remove_repeated_spans(empty).count() == 0
 
 
@@ -126,6 +129,9 @@ def test_mix_meets_its_targets(docs, empty):
     dealt = mixing.split_blocks([50, 3, 0, 20], 5, seed=1)
     assert dealt.sum(axis=0).tolist() == [50, 3, 0, 20] and np.ptp(dealt.sum(axis=1)) <= 1
     assert mixing.mixed(empty).count() == 0
+    uses = {r.doc_id: len(r._shards) for r in mixing.draws(docs).collect()}
+    mix = mixing.mixed(docs.withColumn("_key", docs.doc_id))
+    assert Counter(r.doc_id for r in mix.collect()) == Counter({i: n for i, n in uses.items() if n}) and mix.columns == [*docs.columns, "_key"]
 
 
 def test_shards_have_near_equal_bytes(docs, empty):
@@ -147,11 +153,11 @@ def test_packing_keeps_every_token(docs, empty):
     from tokenizers import Tokenizer
 
     encode = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode
-    make = lambda rows: packing.pack(packing.tokenize(rows, tokenizer("word_bpe_49k.json"), 1, 512, with_ids=True), 512)
+    make = lambda rows: packing.pack(packing.tokenize(rows, tokenizer("word_bpe_49k.json"), 1, 512, id_bytes=2), 512)
     got = make(docs).collect()
     texts, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(got, key=lambda r: r.piece):
-        texts[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+        texts[r.doc_id] += np.frombuffer(r.ids, "<u2").tolist()
         sequences[r.sequence_id].append((r.offset, r.length))
     assert dict(texts) == {i: encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(TEXTS)}
     for places in map(sorted, sequences.values()):
@@ -164,7 +170,7 @@ def test_pipeline_returns_token_ids(spark, docs):
     import corpus_pipeline
 
     got = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    assert got and all(len(r.ids) == 4 * r.length for r in got)
+    assert got and all(len(r.ids) == 2 * r.length for r in got)
 
 
 def test_token_counts_equal_the_tokenizer(docs, empty):
