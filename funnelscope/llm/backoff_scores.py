@@ -10,7 +10,7 @@ every task as a table with their counts, and a pair of them is one number. All o
 words are known by a hash; their counts are joined by a shuffle, for just those
 places where a score needs them. So the table's size changes the speed, not the scores.
 Pairs are counted per document first. Pairs that a noticeable share of all
-documents have, of which there can only be so many, are counted by partial sums and
+documents have, of which there can only be so many, are counted with the words and
 scored where the text is read. All others are dealt out by their hash, so that
 each is counted and scored in one place, and the scores are summed per document.
 """
@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,9 @@ from funnelscope.plans.storage import write_and_read
 
 FLUSH = 500_000
 ID_BITS = 24
-COMMON_SHARE = 0.001  # of the documents; pairs above it are scored without a shuffle
+COMMON_SHARE = 0.0002  # of the documents; pairs above it are scored without a shuffle
+SAMPLE, SAMPLE_TASKS = 40_000, 4  # documents that tell which pairs those are
+FILTER_BITS = 22
 LONGEST = 64  # bytes; longer words are held as a digest
 HASHED = -(1 << 63)  # this bit marks the hash of a rare word, or of a pair with one
 MIX = np.int64(0x1E3779B97F4A7C15)
@@ -43,28 +46,95 @@ def _words(text: str | None) -> list[bytes]:
     """Words are lower-cased in A-Z and separated by the space and the controls 9 to 13."""
     words = (text or "").encode().lower().split()
     if words and len(max(words, key=len)) > LONGEST:
-        return [word if len(word) <= LONGEST else xxhash.xxh3_128_digest(word) for word in words]
+        return [word if len(word) <= LONGEST else xxhash.xxh3_128_hexdigest(word).encode() for word in words]
     return words
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """word and n."""
+def _common_pairs(docs: DataFrame) -> list[tuple[bytes, bytes]]:
+    """Pairs of words that a noticeable share of documents have, as far as a sample of documents shows.
+
+    They are counted apart only to keep them out of the shuffle, so one that the sample misses costs time, not accuracy.
+    """
+    texts = docs.select("text").filter("text is not null")
+    rows = texts.count()
+    fraction = min(1.0, SAMPLE / max(1, rows))
+    sample = texts.sample(fraction, seed=0).repartition(SAMPLE_TASKS)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: dict[bytes, int] = {}
+        found = [np.array([], np.int64)]
+        for batch in batches:
+            for text in batch.column(0):
+                words = np.array([ids.setdefault(word, len(ids)) for word in _words(text.as_py())], np.int64)
+                found.append(np.unique(words[:-1] << 32 | words[1:]))
+        pairs, holders = np.unique(np.concatenate(found), return_counts=True)
+        often = np.flatnonzero(holders >= max(2, COMMON_SHARE / 2 * (len(found) - 1)))
+        names = pa.array(list(ids), pa.binary())
+        words = [names.take(pa.array(side[often])) for side in (pairs >> 32, pairs & 0xFFFFFFFF)]
+        yield pa.record_batch([*words, pa.array(holders[often], pa.int64())], ["first", "second", "n"])
+
+    holders = sample.mapInArrow(held, "first binary, second binary, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    # A text has so many different pairs, so only so many pairs can be in this share of all texts.
+    return [(bytes(r["first"]), bytes(r["second"])) for r in holders.filter(F.col("n") >= COMMON_SHARE * fraction * rows).collect()]
+
+
+class PairTotals:
+    """Counts how often given pairs of words occur in texts."""
+
+    def __init__(self, pairs: list[tuple[bytes, bytes]]):
+        self.ids = {word: i for i, word in enumerate(dict.fromkeys(word for pair in pairs for word in pair), 1)}
+        names = {self.ids[first] << ID_BITS | self.ids[second]: first + b" " + second for first, second in pairs}
+        self.pairs = np.array(sorted(names), np.int64)
+        self.names = [names[pair] for pair in self.pairs.tolist()]
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)  # most other pairs miss it, and need no search
+        self.maybe[self._place(self.pairs)] = True
+        self.totals = np.zeros(len(pairs), np.int64)
+
+    @staticmethod
+    def _place(pairs: np.ndarray) -> np.ndarray:
+        return (pairs * MIX).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+
+    def add(self, words: list[bytes]) -> None:
+        """Count the pairs of some texts, given as one list with an empty word after each text."""
+        ids = np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
+        pairs = (ids[:-1] << ID_BITS | ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)]
+        pairs = pairs[self.maybe[self._place(pairs)]]
+        if len(self.pairs) and len(pairs):
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            self.totals += np.bincount(at[self.pairs[at] == pairs], minlength=len(self.pairs))
+
+
+def _counts(docs: DataFrame, pairs) -> DataFrame:
+    """word and n for every word that occurs again, and for the given pairs, which are written with a space between.
+
+    An empty word has the number of all words.
+    """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
+        total = 0
+        common = PairTotals(pairs.value)
 
-        def out() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        def out(words, times) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "n"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, 100):
+            flat: list[bytes] = []
             for text in batch.column(0):
-                seen.update(_words(text.as_py()))
-                if len(seen) > FLUSH:
-                    yield out()
-                    seen = Counter()
-        yield out()
-
-    return docs.select("text").mapInArrow(counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                words = _words(text.as_py())
+                seen.update(words)
+                total += len(words)
+                flat += words
+                flat.append(b"")
+            common.add(flat)
+            if len(seen) > FLUSH:
+                yield out(seen.keys(), seen.values())
+                seen = Counter()
+        yield out(seen.keys(), seen.values())
+        yield out([*common.names, b""], [*common.totals.tolist(), total])
+
+    found = docs.select("text").mapInArrow(counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return found.filter((F.col("n") > 1) | (F.length("word") == 0))
 
 
 def _vocabulary(counts: DataFrame, size: int) -> dict[bytes, int]:
@@ -100,36 +170,6 @@ class WordPairs:
         return pairs, times, first[where], second[where]
 
 
-def _common_pairs(docs: DataFrame, ids) -> dict[int, int]:
-    """Pairs of frequent words that many documents have, with their number of occurrences in the corpus."""
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = WordPairs(ids.value)
-        for batch in slices(batches, 10_000):
-            pairs, holders = np.unique(np.concatenate([split.frequent(split.words(text.as_py()))[0] for text in batch.column(0)]), return_counts=True)
-            often = holders >= max(2, COMMON_SHARE * batch.num_rows)
-            yield pa.record_batch([pa.array(pairs[often]), pa.array(holders[often], pa.int64())], ["pair", "n"])
-
-    texts = docs.select("text").filter("text is not null")
-    holders = texts.mapInArrow(frequent, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    # A text has so many different pairs, so only so many pairs can be in this share of all texts.
-    common = np.array(sorted(r["pair"] for r in holders.filter(F.col("n") >= COMMON_SHARE * texts.count()).collect()), dtype=np.int64)
-    if not common.size:
-        return {}
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, totals = WordPairs(ids.value), np.zeros(len(common), dtype=np.int64)
-        for batch in slices(batches):
-            for text in batch.column(0):
-                pairs, times = split.frequent(split.words(text.as_py()))
-                at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
-                is_common = common[at] == pairs
-                totals[at[is_common]] += times[is_common]
-        yield pa.record_batch([pa.array(common), pa.array(totals)], ["pair", "n"])
-
-    return {r["pair"]: r["n"] for r in texts.mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()}
-
-
 def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4) -> DataFrame:
     """doc_id, n_words and score: the mean natural logarithm of the words' scores.
 
@@ -139,14 +179,19 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
     task holds in memory; scores don't depend on it.
     """
     context = docs.sparkSession.sparkContext
-    counts = write_and_read(_word_counts(docs), "word_counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = write_and_read(_counts(docs, context.broadcast(_common_pairs(docs))), "word_counts")
+    is_pair = F.contains("word", F.lit(b" "))
+    counts = found.filter(~is_pair & (F.length("word") > 0))
+    total = found.filter(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
     known = _vocabulary(counts, vocabulary_size)
     ids = context.broadcast({word: i for i, word in enumerate(known, 1)})
     # Logarithms of word counts by id; 0 stands for rare words, whose counts are joined later.
     logs = context.broadcast(np.log(np.array([1, *known.values()], dtype=np.float64)))
     of_total, cost = math.log(total or 1), math.log(discount)
-    common = context.broadcast(tuple(np.array(sorted(_common_pairs(docs, ids).items()), dtype=np.int64).reshape(-1, 2).T))
+    # Pairs of which a word is not in the vocabulary are counted like all less common ones.
+    named = [(*map(ids.value.get, bytes(r["word"]).split(b" ")), r["n"]) for r in found.filter(is_pair).collect()]
+    totals = sorted((first << ID_BITS | second, n) for first, second, n in named if first and second)
+    common = context.broadcast(tuple(np.array(totals, dtype=np.int64).reshape(-1, 2).T))
 
     def backed_off(pair: np.ndarray) -> np.ndarray:
         return cost + logs.value[pair & ((1 << ID_BITS) - 1)] - of_total
@@ -210,7 +255,7 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
     # Both parts have the same columns, so that the pairs are dealt out once for both.
     columns = ["row", "doc_id", "n_words", "sum"]
     frequent = counted.filter("word >= 0").select(*columns, more.alias("more"))
-    word_logs = counts.filter("n > 1").select(F.xxhash64("word").bitwiseOR(F.lit(HASHED)).alias("word"), F.log("n").alias("log"))
+    word_logs = counts.select(F.xxhash64("word").bitwiseOR(F.lit(HASHED)).alias("word"), F.log("n").alias("log"))
     of_word = F.col("times") * F.coalesce("log", F.lit(0.0)) * F.when(F.col("n") > 1, -1).otherwise(1)
     rare = counted.filter("word < 0").join(word_logs, "word", "left").select(*columns, (more + of_word).alias("more"))
     scored = frequent.unionAll(rare).groupBy("row").agg(
