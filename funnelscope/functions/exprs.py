@@ -56,6 +56,16 @@ def sum_money(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM_TYPE).alias(c)
 
 
+def monday_before(day: str | Column) -> Column:
+    """The Monday on or before a date."""
+    return F.date_trunc("week", col(day)).cast("date")
+
+
+def funnel_monday(week: str | Column) -> Column:
+    """The Monday of a week that its source dates by its Sunday, its Monday or a later day of it."""
+    return F.date_add(col(week), F.lit(2) - F.dayofweek(col(week)))
+
+
 def is_paid(spend: str | Column = "ad_spend") -> Column:
     """A paid row carries positive ad spend; NULL spend is unpaid."""
     return F.coalesce(col(spend) > 0, F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from funnelscope.functions.exprs import funnel_monday
 from funnelscope.operators.aggregates import totals
 from funnelscope.settings import DEFAULTS, MEASURES, STAGES
 
@@ -59,7 +60,7 @@ def upload_differences(uploaded: DataFrame, feed: DataFrame) -> DataFrame:
     Sunday, Monday or a day within it, so every date stands for its Sunday to
     Saturday week, named by the Monday. NULL measures and missing sides are 0.
     """
-    monday = F.date_add("week", F.lit(2) - F.dayofweek("week"))
+    monday = funnel_monday("week")
     theirs = feed.join(uploaded.select("funnel_id").distinct(), "funnel_id", "left_semi")
     sides = [
         rows.select("funnel_id", monday.alias("week"), F.lit(name).alias("_side"), *[(F.col(m) * sign).alias(m) for m in MEASURES])

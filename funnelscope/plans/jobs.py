@@ -9,10 +9,11 @@ result DataFrame so callers can inspect or count it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelscope.operators import aggregates as agg
 from funnelscope.operators import anomalies as anom
-from funnelscope.operators import budget, campaigns, drivers, health, insights, rows, trends
+from funnelscope.operators import budget, campaigns, drivers, fleet, health, insights, response, rows, series, trends, visits
 from funnelscope.operators import feed as feed_ops
 from funnelscope.operators import validation as val
 from funnelscope.plans import brief, loading, report, storage
@@ -396,3 +397,46 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_pause_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.creative_pause_list(_current_cells(spark, data_dir), tables.ad_weeks(spark, data_dir))
+
+
+def best_budget_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return response.best_budget_split(feed_ops.current_rows(_feed(spark, data_dir)))
+
+
+def budget_rise_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return response.budget_rise_effect(feed_ops.current_rows(_feed(spark, data_dir)))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.revenue_forecast(feed_ops.current_rows(_feed(spark, data_dir)))
+
+
+def channel_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.level_shifts(feed_ops.current_rows(_feed(spark, data_dir)))
+
+
+def shared_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = feed_ops.current_rows(_feed(spark, data_dir))
+    return fleet.shared_drops(feed, tables.funnels(spark, data_dir), tables.accounts(spark, data_dir))
+
+
+def report_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weekly report said at the time; takes all deliveries, not just the newest ones."""
+    return fleet.report_hindsight(_feed(spark, data_dir))
+
+
+# From a site's raw event log.
+
+def weekly_funnel_from_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the weekly funnel table of an event log to `out_dir`/table, and its fact sheet, as one funnel, to `out_dir`/report."""
+    out_dir = out_dir or storage.new_output_dir(spark, "weekly_funnel_from_events")
+    visits.weekly_funnel(visits.visits(tables.events(spark, data_dir))).write.parquet(f"{out_dir}/table")
+    weekly = spark.read.parquet(f"{out_dir}/table")
+    with storage.Scratch(spark) as scratch:
+        sheet = report.report_struct(weekly.withColumn("funnel_id", F.lit(0).cast("bigint")), FEED_KEYS, scratch=scratch)
+        report.write_reports(sheet, f"{out_dir}/report")
+    return weekly
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.channel_attribution(visits.visits(tables.events(spark, data_dir)))

@@ -46,6 +46,11 @@ def ad_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_weeks")
 
 
+def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event log of a site: one row per event of a user."""
+    return read_table(spark, data_dir, "events")
+
+
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded CSV files: one row per file with its header line."""
     return read_table(spark, data_dir, "uploads")
