@@ -244,7 +244,7 @@ def funnel_report_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 # Connector feed hygiene.
 
 def feed_current_rows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the versioned current-feed table and return the table as written.
+    """Merge the feed into the table of current rows and return the table as written.
 
     With a fresh `table_dir` (default: a new folder under the shared root) the
     table is the resolution of the whole feed.

@@ -109,8 +109,8 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _write_version(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
     if partition_by:
-        # One writer per bucket keeps each version at one file per bucket.
-        df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+        # Rebalancing gives each bucket one file, or several if it is large.
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
             f"{path}/batch={batch_id}")
     else:
         df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -51,15 +52,32 @@ def test_merge_in_any_order_gives_same_table(spark):
     assert same(step, everything)
 
 
-def test_versioned_current_feed_merges_one_delivery_at_a_time(spark):
+def test_current_feed_table_merges_one_delivery_at_a_time(spark):
     from funnelscope.plans import loading
 
     first, retry, restated, week2 = deliveries(spark)
     table = tempfile.mkdtemp(prefix="current-")
-    for part in (week2, restated, first, retry, restated):
+    assert loading.merge_into_current_feed(spark, table, feed_df(spark, [])).count() == 0
+    for part in (week2, restated, first, retry, restated, []):
         cur = loading.merge_into_current_feed(spark, table, feed_df(spark, part))
     assert same(cur, feed_ops.current_rows(feed_df(spark, first + retry + restated + week2)))
-    assert loading._committed_versions(spark, table) == [0, 1, 2, 3, 4]
+
+
+def test_merge_rewrites_only_touched_funnels_and_can_be_repeated(spark):
+    from funnelscope.plans import loading
+
+    table = tempfile.mkdtemp(prefix="current-")
+    rows = [feed_row("2025-03-03", "A", 1, 1, 1, 1, 1, 10, 1, funnel_id=f, loaded_at=T) for f in range(40)]
+    loading.merge_into_current_feed(spark, table, feed_df(spark, rows))
+    before = {p: p.stat().st_mtime_ns for p in Path(table, "current").glob("bucket=*/*.parquet")}
+    newer = feed_df(spark, [feed_row("2025-03-03", "A", 2, 1, 1, 1, 1, 20, 1, funnel_id=7, batch_id=2, loaded_at=T + dt.timedelta(days=1))])
+    loading.merge_into_current_feed(spark, table, newer)
+    for marker in Path(table).rglob("_SUCCESS"):
+        marker.unlink()
+    cur = loading.merge_into_current_feed(spark, table, newer)
+    after = {p: p.stat().st_mtime_ns for p in Path(table, "current").glob("bucket=*/*.parquet")}
+    assert len({p.parent for p in before if p not in after}) == 1 and sum(before[p] == after.get(p) for p in before) == len(before) - 1
+    assert {r.funnel_id: r.visitors for r in cur.collect()} == {f: 2 if f == 7 else 1 for f in range(40)}
 
 
 def test_quality_profile_counts(spark):
