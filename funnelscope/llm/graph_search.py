@@ -4,8 +4,9 @@ Equal vectors are one node, with the ids of its first rows, so that a vector
 that fills a third of the table does not crowd the graph. Each shard's graph has
 layers: all nodes at the bottom, and a random sixteenth of each layer in the one
 above. A search runs from the top layer down and hands its best finds to the
-next layer. The graph of a shard is stored as one row of flat arrays. Queries go
-through every shard in blocks, and the finds of all shards are merged.
+next layer. The graph of a shard is stored as one row of flat arrays. It is sent once to the
+task that searches it, or to several while there are fewer shards than tasks; the queries
+stream through behind it. The finds of all shards are merged.
 
 Vectors get one more component that makes them equally long. Among equally long
 vectors the largest inner product is the smallest distance, which is what the
@@ -14,6 +15,8 @@ links of the graph need; a query has 0 there, so its products don't change.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +28,6 @@ LINKS = 32  # of a node in each layer
 CANDIDATES = 64  # looked at when a node is linked
 BEAM = 160  # best finds that a search keeps open
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 2_048
 NONE = -1
 
 GRAPH = "dim int, shard int, members array<array<long>>, vectors binary, layers array<int>, links binary"
@@ -149,30 +151,47 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, sta
         nodes, score, opened = (np.take_along_axis(x, keep, axis=1) for x in (nodes, score, opened))
 
 
-def _search(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The `k` nearest rows of one shard for each query of a block."""
-    found = []
-    if len(graph) and len(queries):
-        shard = graph.iloc[0]
-        exact = np.frombuffer(shard["vectors"], "<f8").reshape(shard["layers"][0], -1)
-        links = np.frombuffer(shard["links"], "<i4").reshape(-1, LINKS)
-        vectors = _equally_long(exact)
+class Searcher:
+    """One shard's graph, ready for queries."""
+
+    def __init__(self, shard: pd.Series):
+        self.members, self.layers = shard["members"], shard["layers"]
+        self.exact = np.frombuffer(shard["vectors"], "<f8").reshape(self.layers[0], -1)
+        self.links = np.frombuffer(shard["links"], "<i4").reshape(-1, LINKS)
+        self.vectors = _equally_long(self.exact)
+
+    def nearest(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        """The `k` nearest rows of the shard for each query; of equally near ones those with the smallest vec_id."""
+        found = []
         asked = np.stack(queries["vector"].to_list()).astype(np.float64)
         short = (asked / np.abs(asked).max(axis=1, keepdims=True)).astype(np.float32)
         short = np.column_stack([short, np.zeros(len(short), np.float32)])
-        ends = np.cumsum(shard["layers"])
+        ends = np.cumsum(self.layers)
         for first in range(0, len(asked), 256):
             part = short[first : first + 256]
-            top = shard["layers"][-1]
-            nodes = np.tile(np.arange(top), (len(part), 1))
-            for end, n in zip(ends[::-1], shard["layers"][::-1]):
-                nodes = beam_search(vectors[:n], links[end - n : end], part, nodes, max(BEAM, k))
+            nodes = np.tile(np.arange(self.layers[-1]), (len(part), 1))
+            for end, n in zip(ends[::-1], self.layers[::-1]):
+                nodes = beam_search(self.vectors[:n], self.links[end - n : end], part, nodes, max(BEAM, k))
             for query, near, vector in zip(queries["query"].iloc[first:], nodes, asked[first:]):
                 near = near[near != NONE]
-                score = exact[near] @ vector
-                for node, value in sorted(zip(near, score), key=lambda x: -x[1])[:k]:
-                    found += [(query, int(row), float(value)) for row in shard["members"][node][:k]]
-    return pd.DataFrame(found, columns=["query", "vec_id", "score"])
+                score = self.exact[near] @ vector
+                least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+                rows = [(-value, row) for node, value in zip(near, score.tolist()) if value >= least for row in self.members[node][:k]]
+                found += [(query, int(row), -value) for value, row in sorted(rows)[:k]]
+        return pd.DataFrame(found, columns=["query", "vec_id", "score"])
+
+
+def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Finds for queries that follow the graph of their shard; rows with `layers` are graphs."""
+    searcher = None
+    for batch in batches:
+        is_graph = batch["layers"].notna().to_numpy()
+        for part in np.split(np.arange(len(batch)), np.flatnonzero(is_graph)):
+            rows = batch.iloc[part]
+            if len(part) and is_graph[part[0]]:
+                searcher, rows = Searcher(rows.iloc[0]), rows.iloc[1:]
+            if len(rows):
+                yield searcher.nearest(rows, k)
 
 
 def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -204,16 +223,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SH
         queries.filter(usable(F.col("vector"))).select("vector").distinct().withColumn("query", F.monotonically_increasing_id()),
         "distinct_queries",
     )
-    blocks = 1 + asked.count() // QUERY_BLOCK
-    shards = index.select(*[F.col(c).alias(c) for c in ("dim", "shard")])
-    left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = (
-        asked.withColumns({"dim": F.size("vector"), "block": F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")})
-        .join(shards, "dim")
-    )
-    keys = ["dim", "shard", "block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        lambda graph, part: _search(graph, part, k + 1), "query long, vec_id long, score double"
+    shards = index.select("dim", "shard")
+    copies = max(1, 2 * vectors.sparkSession.sparkContext.defaultParallelism // max(1, shards.count()))
+    graphs = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    sent = asked.withColumns({"dim": F.size("vector"), "copy": F.pmod(F.xxhash64("query"), F.lit(copies)).cast("int")}).join(shards, "dim")
+    keys = ["dim", "shard", "copy"]
+    rows = graphs.unionByName(sent, allowMissingColumns=True).repartition(*keys).sortWithinPartitions(*keys, F.col("layers").isNull())
+    found = rows.select("members", "vectors", "layers", "links", "query", "vector").mapInPandas(
+        lambda batches: _search(batches, k + 1), "query long, vec_id long, score double"
     )
     order = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     best = (
