@@ -83,9 +83,10 @@ class PairTotals:
 
     def __init__(self, pairs: list[tuple[bytes, bytes]]):
         self.ids = {word: i for i, word in enumerate(dict.fromkeys(word for pair in pairs for word in pair), 1)}
-        names = {self.ids[first] << ID_BITS | self.ids[second]: first + b" " + second for first, second in pairs}
-        self.pairs = np.array(sorted(names), np.int64)
-        self.names = [names[pair] for pair in self.pairs.tolist()]
+        numbers = np.array([self.ids[first] << ID_BITS | self.ids[second] for first, second in pairs], np.int64)
+        order = np.argsort(numbers)
+        self.pairs = numbers[order]
+        self.names = [b" %d" % i for i in order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)  # most other pairs miss it, and need no search
         self.maybe[self._place(self.pairs)] = True
         self.totals = np.zeros(len(pairs), np.int64)
@@ -105,7 +106,7 @@ class PairTotals:
 
 
 def _counts(docs: DataFrame, pairs) -> DataFrame:
-    """word and n for every word that occurs again, and for the given pairs, which are written with a space between.
+    """word and n for every word that occurs again, and for the given pairs, which are written as a space and their place in the list.
 
     An empty word has the number of all words.
     """
@@ -179,7 +180,8 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
     task holds in memory; scores don't depend on it.
     """
     context = docs.sparkSession.sparkContext
-    found = write_and_read(_counts(docs, context.broadcast(_common_pairs(docs))), "word_counts")
+    pairs = _common_pairs(docs)
+    found = write_and_read(_counts(docs, context.broadcast(pairs)), "word_counts")
     is_pair = F.contains("word", F.lit(b" "))
     counts = found.filter(~is_pair & (F.length("word") > 0))
     total = found.filter(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
@@ -189,7 +191,7 @@ def score(docs: DataFrame, vocabulary_size: int = 200_000, discount: float = 0.4
     logs = context.broadcast(np.log(np.array([1, *known.values()], dtype=np.float64)))
     of_total, cost = math.log(total or 1), math.log(discount)
     # Pairs of which a word is not in the vocabulary are counted like all less common ones.
-    named = [(*map(ids.value.get, bytes(r["word"]).split(b" ")), r["n"]) for r in found.filter(is_pair).collect()]
+    named = [(*map(ids.value.get, pairs[int(r["word"])]), r["n"]) for r in found.filter(is_pair).collect()]
     totals = sorted((first << ID_BITS | second, n) for first, second, n in named if first and second)
     common = context.broadcast(tuple(np.array(totals, dtype=np.int64).reshape(-1, 2).T))
 

@@ -9,8 +9,6 @@ documents of a node.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ LEVELS = float(1 << 20)  # different values along a dimension; documents of one
 STEPS = 4  # of a cut, each by 2^10: two find the value, two more the place among its documents
 
 
-def shards_for(total_bytes: int, target_bytes: int) -> int:
-    """Fewest shards of at most about `target_bytes`."""
-    return max(1, math.ceil(total_bytes / target_bytes))
-
-
 def _places(dimensions: list[Column], key: Column) -> Column:
     """Each document's place in [0, 1) along every dimension; the hash puts documents of one value in order."""
     return F.array(*[(F.floor(d * LEVELS) + unit_interval(key, F.lit(i))) / LEVELS for i, d in enumerate(dimensions)])
@@ -46,8 +39,7 @@ def shard(
     and slots from 0 without gaps in each shard. The dimensions are the size
     and the metadata columns; NULL is a value like any other. Shards differ by
     little more than a document's size, so copies of one text, or documents of
-    one source, are divided where together they exceed a shard. An empty table
-    gives an empty result.
+    one source, may be divided between shards. An empty table gives an empty result.
     """
     size = utf8_bytes(F.col(text)) + 8
     key = F.xxhash64("doc_id", F.col(text))
