@@ -38,7 +38,7 @@ from funnelscope.plans.storage import write_and_read
 
 ORDERS = 3
 SHINGLES = "array<long>"
-PARITY_WORDS = 4  # of 64 bits each
+PARITY_WORDS = 16  # of 64 bits each; with fewer, sets of several hundred shingles set about half of all bits
 
 
 def shingle_hashes(text: str, size: int) -> np.ndarray:
@@ -53,7 +53,7 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """For each value of a hash of 8 bits, whether an odd number of the shingles has it, as bits of four numbers.
+    """For each value of a hash of 10 bits, whether an odd number of the shingles has it, as bits of 16 numbers.
 
     A shingle that only one of two sets has changes one bit. So the sets differ by at
     least as many shingles as their parities differ by bits.
@@ -132,6 +132,20 @@ def _first_shingles(whole: DataFrame, percent: int) -> DataFrame:
     return write_and_read(found, "first_shingles")
 
 
+def _entries(first: DataFrame) -> DataFrame:
+    """Nodes by the first shingles that they share: shingle, node, crowd (nodes with the shingle) and x, what pairs are judged by.
+
+    Neighbouring shingles of a passage mostly have the same nodes. They would lead to the
+    same pairs, so only one of them stays.
+    """
+    each = first.select("node", F.explode("first0").alias("shingle"))
+    same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
+    crowds = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("crowd"), *same).filter("crowd > 1")
+    chosen = crowds.groupBy("crowd", "nodes0", "nodes1").agg(F.min("shingle").alias("shingle")).select("shingle", "crowd")
+    about = first.select("node", F.struct("node", "n", "own", "parity").alias("x"))
+    return write_and_read(each.join(chosen, "shingle").join(about, "node"), "shingle_entries")
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two nodes can link, by their sizes and by the fewest shingles that only one of them can have."""
     n, own = F.col(f"{a}.n") + F.col(f"{b}.n"), F.col(f"{a}.own") + F.col(f"{b}.own")
@@ -179,10 +193,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     whole = _whole_sets(docs, _suspects(firsts.withColumnRenamed("doc_id", "node"), percent), size)
     first = _first_shingles(whole, percent)
 
-    about = F.struct("node", "n", "own", "parity").alias("x")
-    entries = first.select("node", F.explode("first0").alias("shingle"), about)
-    crowd = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
-    entries = write_and_read(entries.join(crowd, "shingle"), "shingle_entries")
+    entries = _entries(first)
     labels = write_and_read(entries.select("node").distinct().withColumn("label", F.col("node")), "labels")
 
     for turn in range(2):

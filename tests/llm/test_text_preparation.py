@@ -230,3 +230,23 @@ def test_graph_finds_most_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(3000), -score))[:10]) & {v for _, v in found[i]})
     assert len(found) == 30 and hits >= 0.9 * 300
     assert graph_search.nearest(table.limit(0), table, 10).count() == 0
+
+
+def test_large_sets_that_differ_too_much_are_not_compared(spark):
+    rng = np.random.default_rng(3)
+    shared, own = rng.integers(0, 2**62, 400), rng.integers(0, 2**62, (2, 100))
+
+    def pair(n_own: int):
+        sets = [np.concatenate([shared, x[:n_own]]) for x in own]
+        return tuple((len(s), 0, jaccard_join.parities(s).tolist()) for s in sets)
+
+    kind = "struct<n: long, own: long, parity: array<long>>"
+    pairs = spark.createDataFrame([pair(100), pair(45)], f"x {kind}, y {kind}")  # similarities 0.67 and 0.82
+    assert [r[0] for r in pairs.select(jaccard_join._may_link("x", "y", 80)).collect()] == [False, True]
+
+
+def test_shingles_with_the_same_nodes_count_once(spark):
+    rows = [(1, [10, 11, 12]), (2, [10, 11, 12]), (3, [12, 13])]
+    first = spark.createDataFrame([(node, 9, 0, [0], shingles) for node, shingles in rows], "node long, n long, own long, parity array<long>, first0 array<long>")
+    got = sorted((r.shingle, r.node, r.crowd) for r in jaccard_join._entries(first).collect())
+    assert got == [(10, 1, 2), (10, 2, 2), (12, 1, 3), (12, 2, 3), (12, 3, 3)]
