@@ -6,7 +6,10 @@ import inspect
 
 import pytest
 
+from funnelscope.operators.aggregates import cell_totals
+from funnelscope.operators.feed import current_rows
 from funnelscope.plans import jobs
+from funnelscope.sources import tables
 from tests.conftest import data_root
 
 # Jobs that return lazily built plans over the source tables (writing jobs read back written files).
@@ -47,3 +50,9 @@ def test_filters_reach_the_scan(spark):
 def test_aggregates_combine_map_side(spark):
     plan = executed_plan(jobs.account_kpis(spark, f"{data_root()}/sf0.001"))
     assert "partial_sum" in plan or "partial_count" in plan
+
+
+def test_resolved_feed_is_shuffled_once_for_its_cells(spark):
+    feed = tables.funnel_feed(spark, f"{data_root()}/sf0.001")
+    plan = executed_plan(cell_totals(current_rows(feed), ("funnel_id",)))
+    assert plan.count("Exchange hashpartitioning") == 2, "one for the rows, one for the newest delivery of each funnel-week"
