@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelscope.functions.exprs import ratio, sum_long, sum_money
-from funnelscope.operators.anomalies import FLAG_COLUMNS, roas_floor_flags, wow_drop_flags
+from funnelscope.operators.anomalies import FLAG_COLUMNS, weekly_rule_flags
 from funnelscope.plans.storage import has_files
 from funnelscope.settings import DEFAULTS, Thresholds
 from funnelscope.sources.tables import FEED_SCHEMA
@@ -42,14 +42,17 @@ VERSION_SCHEMA = (
 )
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 8) -> DataFrame:
+def delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Connector rows as a stream over Parquet files landing in `source_dir`.
 
     Files land directly in the folder or in `key=value` subfolders (for example
-    `arrival=<n>/`), which Spark discovers as partitions.
+    `arrival=<n>/`), which Spark discovers as partitions. A micro-batch takes all
+    files that have landed since the last one, so that the number of batches
+    does not grow with the number of files, and files of one delivery, which are
+    in no order among themselves, stay together. `files_per_batch` limits it.
     """
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)
 
 
 def running_totals(deliveries: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def _touched_alerts(spark: SparkSession, out_dir: str, touched: DataFrame, t: Th
     Only the buckets of the touched funnels are read.
     """
     totals = _latest_versions(spark, out_dir, buckets).join(touched, "funnel_id", "left_semi")
-    flags = wow_drop_flags(totals, ("funnel_id",), t).unionByName(roas_floor_flags(totals, ("funnel_id",), t))
+    flags = weekly_rule_flags(totals, ("funnel_id",), t)
     return touched.join(flags, "funnel_id", "left").select("funnel_id", *FLAG_COLUMNS)
 
 
@@ -153,6 +156,8 @@ def start_weekly_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str
             # Snapshot the current totals so later reads skip the older versions.
             _write_version(_latest_versions(spark, out_dir, before=batch_id), _snapshots(out_dir), batch_id, "bucket")
         if with_alerts:
+            # From the written version: each look at the batch itself would compute its totals again.
+            batch = spark.read.schema("funnel_id BIGINT, bucket INT").parquet(f"{_versions(out_dir)}/batch={batch_id}")
             touched = batch.select("funnel_id").distinct()
             # At most `buckets` values: the partitions this batch's funnels live in.
             hit = [r["bucket"] for r in batch.select("bucket").distinct().collect()]

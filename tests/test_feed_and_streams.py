@@ -186,3 +186,12 @@ def test_stream_readers_before_any_arrival(spark):
     out = tempfile.mkdtemp(prefix="empty-")
     assert feed_stream.current_totals(spark, out).count() == 0
     assert feed_stream.current_alerts(spark, out).count() == 0
+
+
+def test_batches_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    rows = [feed_row("2025-03-03", "a", 1, 1, 1, 1, 1, 1, 1, funnel_id=i) for i in range(12)]
+    feed_df(spark, rows).repartition(12, "funnel_id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/in")
+    stream = feed_stream.delivery_stream(spark, f"{tmp_path}/in")
+    feed_stream.start_weekly_totals(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", with_alerts=True).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out/totals").select("batch").distinct().count() == 1
+    assert feed_stream.current_totals(spark, f"{tmp_path}/out").count() == 12
