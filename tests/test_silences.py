@@ -27,3 +27,11 @@ def test_alert_opens_while_silent_and_closes_later(spark, tmp_path):
     assert arrive(3, [_row(2, 16, 2)]) == [(1, 1, None, week[1])]
     assert arrive(4, [_row(2, 20, 3)]) == [(1, 1, None, week[1])]
     assert arrive(5, [_row(1, 25, 0), _row(1, 40, 5), _row(2, 41, 3)]) == [(1, 1, 25, week[1]), (1, 25, 40, week[1]), (2, 20, 41, week[3])]
+
+
+def test_files_of_one_arrival_are_in_no_order(spark, tmp_path):
+    for day in (0, 110, 10, 100, 20, 90, 30, 80, 40, 70, 50, 60):  # a delivery every ten days, one file each
+        feed_df(spark, [_row(1, day, 0)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    stream = feed_stream.delivery_stream(spark, f"{tmp_path}/in")
+    silence_stream.start_silence_alerts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert silence_stream.silences(spark, f"{tmp_path}/out").count() == 0
