@@ -202,3 +202,22 @@ def test_csv_files_read_like_uploads(spark):
     assert shape == {19}
     lines = sorted(r.line_no for r in ln.filter(F.col("upload_id") == u.first().upload_id).collect())
     assert lines == list(range(2, 21))
+
+
+def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(5 * cores):
+        folder = tmp_path / "upload_id=99" / f"funnel_id={i}" / "uploaded_at=2025-04-01 10%3A30%3A00"
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text(f"week\n{i}\n")
+    spark.sparkContext.setJobGroup("listing", "list the files")
+    u, ln = up.read_upload_files(spark, f"{tmp_path}/upload_id=99", 7)
+    spark.sparkContext.setJobGroup("reading", "read the files")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * cores
+    rows = u.collect()
+    assert {r.funnel_id for r in rows} == set(range(5 * cores))
+    assert {r.uploaded_at for r in rows} == {dt.datetime(2025, 4, 1, 10, 30)}
+    assert len({r.upload_id for r in rows} - {99}) == 5 * cores  # the folder's own name says nothing about its files
+    assert ln.count() == 5 * cores
