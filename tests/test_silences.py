@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from funnelscope.streaming import feed_stream, silence_stream
 from tests.conftest import feed_df, feed_row
 
@@ -35,3 +37,15 @@ def test_files_of_one_arrival_are_in_no_order(spark, tmp_path):
     stream = feed_stream.delivery_stream(spark, f"{tmp_path}/in")
     silence_stream.start_silence_alerts(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     assert silence_stream.silences(spark, f"{tmp_path}/out").count() == 0
+
+
+def test_silence_counts_to_the_microsecond_without_python_workers(spark, tmp_path):
+    rows = [_row(1, 0, 0), _row(2, 14, 0), _row(3, 14, 0)]
+    deliveries = feed_df(spark, rows).withColumn("loaded_at", F.expr("loaded_at + if(funnel_id = 2, INTERVAL 1 MICROSECOND, INTERVAL 0 MICROSECOND)"))
+    deliveries.write.parquet(f"{tmp_path}/in")
+    query = silence_stream.start_silence_alerts(feed_stream.delivery_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert [(r.funnel_id, r.resumed_at) for r in silence_stream.silences(spark, f"{tmp_path}/out").collect()] == [(1, None)]
+    known = spark.range(0).selectExpr("id AS funnel_id", "id AS silent_since", "int(id) AS last_week", "false AS alerted")
+    plan = silence_stream.gaps(deliveries, known)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
